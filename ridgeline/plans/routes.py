@@ -292,3 +292,57 @@ def approx_busiest_stations_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def station_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_rank(route_report(_rides(spark, data_dir), _stations(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names) ----
+
+USABLE_STATIONS_SQL = """
+SELECT id, latitude, longitude FROM (
+  SELECT id, latitude, longitude,
+         row_number() OVER (PARTITION BY id ORDER BY latitude, longitude) AS rn
+  FROM stations
+  WHERE id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND abs(latitude) <= 90 AND abs(longitude) <= 180) s
+WHERE rn = 1"""
+
+RESOLVE_STATIONS_SQL = USABLE_STATIONS_SQL
+
+UNRESOLVED_RIDES_SQL = f"""
+WITH pts AS ({USABLE_STATIONS_SQL})
+SELECT * FROM (
+  SELECT r.rental_id, r.start_station_id, r.end_station_id,
+         CASE WHEN r.start_station_id IS NULL THEN 'start_null'
+              WHEN r.end_station_id IS NULL THEN 'end_null'
+              WHEN s.id IS NULL THEN 'start_unknown'
+              WHEN e.id IS NULL THEN 'end_unknown' END AS reason
+  FROM rides r
+  LEFT JOIN pts s ON r.start_station_id = s.id
+  LEFT JOIN pts e ON r.end_station_id = e.id) x
+WHERE reason IS NOT NULL"""
+
+STATION_FLOWS_SQL = """
+SELECT station_id, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals, (sum(d) - sum(a))::BIGINT AS net
+FROM (SELECT start_station_id AS station_id, 1 AS d, 0 AS a FROM rides WHERE start_station_id IS NOT NULL
+      UNION ALL
+      SELECT end_station_id, 0, 1 FROM rides WHERE end_station_id IS NOT NULL) f
+GROUP BY station_id"""
+
+ROUND_TRIPS_PER_STATION_SQL = """
+SELECT start_station_id AS station_id, count(*) AS round_trips
+FROM rides WHERE start_station_id IS NOT NULL AND start_station_id = end_station_id
+GROUP BY 1"""
+
+RIDES_PER_STATION_DAY_SQL = """
+SELECT CAST(start_date AT TIME ZONE 'UTC' AS DATE) AS ride_date, start_station_id AS station_id, count(*) AS rides
+FROM rides WHERE start_station_id IS NOT NULL GROUP BY 1, 2"""
+
+RIDES_PER_HOUR_OF_DAY_SQL = """
+SELECT CAST(hour(start_date AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS rides,
+       avg(CAST(duration AS DOUBLE)) AS avg_duration
+FROM rides GROUP BY 1"""
+
+BIKE_USAGE_SQL = """
+SELECT bike_id, count(*) AS hires, sum(duration)::BIGINT AS total_seconds,
+       min(start_date) AS first_start, max(start_date) AS last_start
+FROM rides GROUP BY bike_id"""

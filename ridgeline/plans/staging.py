@@ -120,3 +120,54 @@ def validate_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dimension_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_dimension_keys(stage_product_feed_job(spark, data_dir), stage_review_feed_job(spark, data_dir))
+
+
+def approx_reviewers_per_product(staged_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct reviewers per product over all dumps.
+
+    Sketches merge map-side, so a product with a large share of all reviews
+    costs no more than any other.
+    """
+    return staged_reviews.groupBy("asin").agg(
+        F.approx_count_distinct("reviewer_id", rsd).cast("double").alias("approx_reviewers"))
+
+
+def approx_reviewers_per_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_reviewers_per_product(stage_review_feed_job(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names) ----
+
+VALIDATE_PRODUCT_FEED_SQL = """
+SELECT dump_date, reason, count(*) AS rows FROM (
+  SELECT dump_date,
+         CASE WHEN asin IS NULL THEN 'asin' WHEN title IS NULL THEN 'title'
+              WHEN categories IS NULL THEN 'categories'
+              WHEN price IS NULL OR isnan(price) THEN 'price' END AS reason
+  FROM product_feed) r
+WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+VALIDATE_REVIEW_FEED_SQL = """
+SELECT dump_date, reason, count(*) AS rows FROM (
+  SELECT dump_date,
+         CASE WHEN asin IS NULL THEN 'asin' WHEN reviewerid IS NULL THEN 'reviewerid'
+              WHEN reviewername IS NULL THEN 'reviewername' WHEN reviewtext IS NULL THEN 'reviewtext'
+              WHEN summary IS NULL THEN 'summary' WHEN overall IS NULL OR isnan(overall) THEN 'overall'
+              WHEN unixreviewtime IS NULL THEN 'unixreviewtime' END AS reason
+  FROM review_feed) r
+WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+# Staged reviews as DuckDB rows (text scrubbed of NUL, epoch seconds as UTC time).
+STAGED_REVIEWS_SQL = """
+SELECT dump_date, reviewerid AS reviewer_id, asin,
+       replace(reviewername, chr(0), chr(65533)) AS reviewer_name, helpful,
+       replace(reviewtext, chr(0), chr(65533)) AS review_text,
+       replace(summary, chr(0), chr(65533)) AS summary, overall AS review_rating,
+       make_timestamp(unixreviewtime * 1000000) AS review_time
+FROM review_feed
+WHERE asin IS NOT NULL AND reviewerid IS NOT NULL AND reviewername IS NOT NULL AND reviewtext IS NOT NULL
+  AND summary IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall) AND unixreviewtime IS NOT NULL"""
+
+APPROX_REVIEWERS_EXACT_SQL = f"""
+SELECT asin, count(DISTINCT reviewer_id)::DOUBLE AS approx_reviewers
+FROM ({STAGED_REVIEWS_SQL}) s GROUP BY asin"""

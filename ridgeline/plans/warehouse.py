@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.dates import OPEN_END, date_key, date_lit, midnight_ntz
 from ridgeline.operators.keys import with_dense_ids
 from ridgeline.operators.scd2 import assert_unique_versions, classify_load, scd2_merge, version_continuity
-from ridgeline.plans.staging import stage_products, stage_reviews
+from ridgeline.plans.staging import STAGED_REVIEWS_SQL, stage_products, stage_reviews
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize, read_table
 
@@ -401,3 +401,71 @@ def price_band_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_name_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_changes(load_dim_reviewer_job(spark, data_dir), "reviewer_id", "reviewer_name", "old_name",
                            "new_name", only_differences=False)
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names) ----
+# The type-2 replay is restated with window functions: a key's loaded values
+# per dump, a new version wherever they differ from the key's previous load.
+
+LOAD_DIM_REVIEWER_SQL = f"""
+WITH loads AS (
+  SELECT dump_date, reviewer_id, min(reviewer_name) AS name FROM ({STAGED_REVIEWS_SQL}) s GROUP BY 1, 2),
+seq AS (
+  SELECT *, lag(name) OVER (PARTITION BY reviewer_id ORDER BY dump_date) AS prev,
+            row_number() OVER (PARTITION BY reviewer_id ORDER BY dump_date) AS k FROM loads),
+starts AS (SELECT reviewer_id, dump_date, name, k = 1 AS is_first FROM seq WHERE k = 1 OR prev <> name),
+v AS (
+  SELECT *, lead(dump_date) OVER (PARTITION BY reviewer_id ORDER BY dump_date) AS next_date FROM starts)
+SELECT reviewer_id, coalesce(next_date, DATE '2100-01-01') AS end_date, name AS reviewer_name,
+       CASE WHEN is_first THEN DATE '1900-01-01' ELSE dump_date END AS start_date,
+       CAST(dump_date AS TIMESTAMP) AS ins_ts, CAST(coalesce(next_date, dump_date) AS TIMESTAMP) AS upd_ts
+FROM v"""
+
+REVIEWER_NAME_CHANGES_SQL = f"""
+WITH d AS ({LOAD_DIM_REVIEWER_SQL}),
+x AS (SELECT reviewer_id, start_date, reviewer_name,
+             lag(reviewer_name) OVER (PARTITION BY reviewer_id ORDER BY start_date) AS old_name,
+             lag(start_date) OVER (PARTITION BY reviewer_id ORDER BY start_date) AS prev_start FROM d)
+SELECT reviewer_id, start_date AS change_date, old_name, reviewer_name AS new_name FROM x
+WHERE prev_start IS NOT NULL"""
+
+BOOTSTRAP_DIM_REVIEWER_SQL = f"""
+WITH s AS ({STAGED_REVIEWS_SQL})
+SELECT reviewer_id, DATE '2100-01-01' AS end_date, min(reviewer_name) AS reviewer_name,
+       DATE '1900-01-01' AS start_date, CAST(min(dump_date) AS TIMESTAMP) AS ins_ts,
+       CAST(min(dump_date) AS TIMESTAMP) AS upd_ts
+FROM s WHERE dump_date = (SELECT min(dump_date) FROM s) GROUP BY reviewer_id"""
+
+# Fact rows without ids: distinct reviews per dump.
+FACT_ROWS_SQL = f"""
+SELECT DISTINCT dump_date, reviewer_id, asin, helpful, review_text, summary, review_rating, review_time
+FROM ({STAGED_REVIEWS_SQL}) s"""
+
+RATING_HISTOGRAM_SQL = f"""
+SELECT review_rating, count(*) AS review_cnt FROM ({FACT_ROWS_SQL}) f GROUP BY 1"""
+
+REVIEWS_PER_MONTH_SQL = f"""
+SELECT CAST(year(review_time) AS INTEGER) AS year, CAST(month(review_time) AS INTEGER) AS month,
+       count(*) AS reviews
+FROM ({FACT_ROWS_SQL}) f GROUP BY 1, 2"""
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+WITH r AS (SELECT DISTINCT reviewer_id, asin, helpful, review_text, summary, review_rating, review_time
+           FROM ({FACT_ROWS_SQL}) f)
+SELECT asin, count(*) AS reviews, avg(review_rating) AS avg_rating, min(review_rating) AS min_rating,
+       max(review_rating) AS max_rating
+FROM r GROUP BY asin"""
+
+TOP_REVIEWERS_SQL = f"""
+WITH r AS (SELECT DISTINCT reviewer_id, asin, helpful, review_text, summary, review_rating, review_time
+           FROM ({FACT_ROWS_SQL}) f),
+c AS (SELECT reviewer_id, count(*) AS reviews FROM r GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY reviews DESC, reviewer_id) AS INTEGER) AS rank, reviewer_id, reviews
+FROM c ORDER BY reviews DESC, reviewer_id LIMIT 10"""
+
+REPEATED_REVIEWS_ACROSS_LOADS_SQL = f"""
+SELECT reviewer_id, asin, review_time AS raw_review_time, review_rating, count(DISTINCT dump_date) AS loads,
+       CAST(min(dump_date) AS TIMESTAMP) AS first_load, CAST(max(dump_date) AS TIMESTAMP) AS last_load
+FROM ({FACT_ROWS_SQL}) f
+GROUP BY reviewer_id, asin, helpful, review_text, summary, review_rating, review_time
+HAVING count(DISTINCT dump_date) > 1"""
