@@ -95,14 +95,35 @@ def unresolved_rides(rides: DataFrame, stations: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def ride_distances(rides: DataFrame, stations: DataFrame) -> DataFrame:
+def pair_distances(rides: DataFrame, stations: DataFrame, path: str | None = None) -> DataFrame:
+    """Geodesic km of every distinct resolvable (start, end) pair among the rides.
+
+    The pair table is bounded by the square of the number of stations,
+    whatever the number of rides. With ``path`` it is written there once so
+    that callers can size-check and reuse it without recomputing.
+    """
+    pairs = (rides.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+             .select("start_station_id", "end_station_id").distinct())
+    measured = with_geodesic_km(_with_pair_points(pairs, _points(stations), "start_station_id", "end_station_id"),
+                                "lat1", "lon1", "lat2", "lon2").select("start_station_id", "end_station_id",
+                                                                       "distance_km")
+    if path:
+        measured.write.mode("overwrite").parquet(path)
+        return measured.sparkSession.read.parquet(path)
+    return measured
+
+
+def ride_distances(rides: DataFrame, stations: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Geodesic km of every resolvable ride (copies of a rental kept).
 
-    Station points are broadcast to the ride scan, so rides are never shuffled.
+    Each distinct station pair is measured once; the pair table is then
+    broadcast (after a row-count check) to the ride scan, so rides are read
+    twice but never shuffled and the formula never runs per ride.
     """
+    work_dir = work_dir or scratch_path(rides.sparkSession, "pair-distances")
+    km = bounded_broadcast(pair_distances(rides, stations, work_dir))
     r = rides.select("rental_id", "start_station_id", "end_station_id")
-    j = _with_pair_points(r, _points(stations), "start_station_id", "end_station_id")
-    return with_geodesic_km(j, "lat1", "lon1", "lat2", "lon2").select(
+    return r.join(km, ["start_station_id", "end_station_id"]).select(
         "rental_id", "start_station_id", "end_station_id", "distance_km")
 
 
