@@ -1,8 +1,7 @@
 """Models trained and applied with Spark ML.
 
-* ride duration: gradient-boosted trees (absolute-error loss, robust to very
-  long hires) over the geodesic length of the
-  route, the start hour, the weekday and whether the ride is a round trip,
+* ride duration: gradient-boosted trees on the logarithm of the duration
+  over the geodesic length of the route, the start hour, the weekday and whether the ride is a round trip,
   trained on earlier rides and evaluated on the latest two weeks;
 * review rating: multinomial logistic regression over hashed TF-IDF
   features of the review text and its summary, trained on earlier dumps and
@@ -54,12 +53,14 @@ def ride_duration_model(rides: DataFrame, stations: DataFrame, holdout_days: int
     cutoff = last - dt.timedelta(days=holdout_days)
     feats = feats.withColumn("split", F.when(F.col("start_date") < F.lit(cutoff), "train").otherwise("test"))
     assembler = VectorAssembler(inputCols=["distance_km", "hour", "weekday", "round_trip"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="duration", maxIter=max_iter, maxDepth=5, seed=seed,
-                       lossType="absolute")
+    # Durations are long-tailed: fit their logarithm, so the back-transformed
+    # prediction tracks a typical ride rather than the mean pulled up by rare long hires.
+    gbt = GBTRegressor(featuresCol="features", labelCol="log_duration", maxIter=max_iter, maxDepth=5, seed=seed)
+    feats = feats.withColumn("log_duration", F.log("duration"))
     model = Pipeline(stages=[assembler, gbt]).fit(feats.where(F.col("split") == "train"))
     scored = model.transform(feats)
     return scored.select("rental_id", "start_station_id", "end_station_id", "start_date", "duration",
-                         F.col("prediction").alias("predicted_duration"), "split")
+                         F.exp("prediction").alias("predicted_duration"), "split")
 
 
 def _text_pipeline(num_features: int = 1 << 15) -> list:
