@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import FIRST_START, OPEN_END, date_lit, midnight_ntz
@@ -125,3 +125,41 @@ def version_continuity(dim: DataFrame, key: str, table_name: str) -> DataFrame:
         F.sum("versions").cast("bigint").alias("versions"),
         F.sum("open_versions").cast("bigint").alias("open_versions"),
         F.count(F.when(~ok, 1)).alias("broken_keys"))
+
+
+def scd2_backfill(loads: DataFrame, key: str, tracked: Sequence[str], load_date: str = "load_date",
+                  with_changes: bool = False):
+    """Build a versioned dimension from many loads at once, as if they had been
+    merged one by one in date order into an empty dimension.
+
+    ``loads`` holds at most one row per (key, load date). A key's load opens a
+    new version when it is the key's first load or differs (null-safely) from
+    the key's previous load; dates where the key is absent change nothing. The
+    window is partitioned by key and holds one row per load of that key, so
+    no partition grows with the number of keys. With ``with_changes`` the
+    classification of every load row (``new``, ``changed``, ``unchanged``) is
+    returned as well.
+    """
+    w = Window.partitionBy(key).orderBy(load_date)
+    first = F.lag(load_date).over(w).isNull()
+    # Two load rows for one key on one date cannot be versioned: fail the job.
+    repeated = F.coalesce(F.lag(load_date).over(w) == F.col(load_date), F.lit(False))
+    guard = F.when(repeated, F.raise_error(F.concat(
+        F.lit(f"refusing to load: several different rows for one {key} on one date: "), F.col(key).cast("string"))))
+    diff = F.lit(False)
+    for c in tracked:
+        diff = diff | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    marked = loads.select(key, load_date, *tracked, first.alias("__first"), diff.alias("__diff"),
+                          guard.alias("__guard"))
+    marked = marked.where(F.col("__guard").isNull()).drop("__guard")
+    versions = marked.where(F.col("__first") | F.col("__diff"))
+    nxt = F.lead(load_date).over(Window.partitionBy(key).orderBy(load_date))
+    dim = versions.select(
+        key, F.coalesce(nxt, date_lit(OPEN_END)).alias("end_date"), *tracked,
+        F.when(F.col("__first"), date_lit(FIRST_START)).otherwise(F.col(load_date)).alias("start_date"),
+        F.col(load_date).cast("timestamp_ntz").alias("ins_ts"),
+        F.coalesce(nxt, F.col(load_date)).cast("timestamp_ntz").alias("upd_ts"))
+    if not with_changes:
+        return dim
+    change = F.when(F.col("__first"), "new").when(F.col("__diff"), "changed").otherwise("unchanged")
+    return dim, marked.select(F.col(load_date), key, change.alias("change"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import OPEN_END, date_key, date_lit, midnight_ntz
 from ridgeline.operators.keys import with_dense_ids
-from ridgeline.operators.scd2 import assert_unique_versions, classify_load, scd2_merge, version_continuity
+from ridgeline.operators.scd2 import (assert_unique_versions, classify_load, scd2_backfill, scd2_merge,
+                                       version_continuity)
 from ridgeline.plans.staging import STAGED_REVIEWS_SQL, stage_products, stage_reviews
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize, read_table
@@ -122,21 +123,58 @@ def load_dimension(dim: DataFrame, load: DataFrame, key: str, tracked, run_date,
     return snap
 
 
+def all_product_loads(staged: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Load rows of every dump at once: distinct staged rows per dump, banded."""
+    rows = staged.select("dump_date", "asin", *[c for c in PRODUCT_TRACKED if c != "price_bucket_id"]).distinct()
+    return with_price_bucket(rows, buckets).select("dump_date", "asin", *PRODUCT_TRACKED)
+
+
+def all_reviewer_loads(staged: DataFrame) -> DataFrame:
+    """One name per reviewer and dump (the smallest in code-point order)."""
+    return staged.groupBy("dump_date", "reviewer_id").agg(F.min("reviewer_name").alias("reviewer_name"))
+
+
+def absent_keys(loads: DataFrame, key: str) -> DataFrame:
+    """(dump_date, key) where the key had been loaded before but is missing.
+
+    The list of dump dates has one row per dump, so it is broadcast; the
+    output has one row per key and later dump, which is what it reports.
+    """
+    firsts = loads.groupBy(key).agg(F.min("dump_date").alias("__first"))
+    dates = F.broadcast(loads.select(F.col("dump_date").alias("__d")).distinct())
+    cand = firsts.join(dates, F.col("__d") > F.col("__first")).select(F.col("__d").alias("dump_date"), key)
+    return cand.join(loads.select("dump_date", key), ["dump_date", key], "left_anti")
+
+
 def replay_dim_product(spark: SparkSession, product_feed: DataFrame, dim: DataFrame | None = None,
                        with_changes: bool = False):
-    """Load every dump of ``product_feed`` in date order into the product dimension."""
+    """Load every dump of ``product_feed`` in date order into the product dimension.
+
+    Starting from an empty dimension, all dumps are versioned in one pass
+    (:func:`scd2_backfill`); starting from an existing one, dumps are merged
+    one at a time (:func:`scd2_merge`). Both give the same versions.
+    """
     staged = stage_products(product_feed)
     buckets = build_price_buckets(spark)
-    dim = dim if dim is not None else empty_dim_product(spark)
     base = scratch_path(spark, "dim_product")
+    if dim is None:
+        loads = all_product_loads(staged, buckets)
+        built = scd2_backfill(loads, "asin", PRODUCT_TRACKED, "dump_date", with_changes=with_changes)
+        out, marks = (built if with_changes else (built, None))
+        out = materialize(out.select(*DIM_PRODUCT_COLUMNS), f"{base}/dim")
+        assert_unique_versions(out, "asin")
+        if not with_changes:
+            return out
+        changes = marks.union(absent_keys(loads, "asin").select("dump_date", "asin", F.lit("absent").alias("change")))
+        return out, changes
     changes = []
     for i, d in enumerate(_dump_dates(staged)):
         load = materialize(product_load_rows(staged.where(F.col("dump_date") == date_lit(d)), buckets),
                            f"{base}/load-{i}")
         if with_changes:
-            changes.append(classify_load(dim, load, "asin", PRODUCT_TRACKED)
-                           .select(date_lit(d).alias("dump_date"), "asin", "change"))
-            changes[-1] = materialize(changes[-1], f"{base}/changes-{i}")
+            changes.append(materialize(classify_load(dim, load, "asin", PRODUCT_TRACKED)
+                                       .select(date_lit(d).alias("dump_date"), "asin", "change"),
+                                       f"{base}/changes-{i}"))
         dim = load_dimension(dim, load, "asin", PRODUCT_TRACKED, d, f"{base}/snapshot-{i}", DIM_PRODUCT_COLUMNS)
     if with_changes:
         out = changes[0] if changes else spark.createDataFrame([], "dump_date date, asin string, change string")
@@ -149,8 +187,12 @@ def replay_dim_product(spark: SparkSession, product_feed: DataFrame, dim: DataFr
 def replay_dim_reviewer(spark: SparkSession, review_feed: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Load every dump of ``review_feed`` in date order into the reviewer dimension."""
     staged = stage_reviews(review_feed)
-    dim = dim if dim is not None else empty_dim_reviewer(spark)
     base = scratch_path(spark, "dim_reviewer")
+    if dim is None:
+        out = scd2_backfill(all_reviewer_loads(staged), "reviewer_id", REVIEWER_TRACKED, "dump_date")
+        out = materialize(out.select(*DIM_REVIEWER_COLUMNS), f"{base}/dim")
+        assert_unique_versions(out, "reviewer_id")
+        return out
     for i, d in enumerate(_dump_dates(staged)):
         load = reviewer_load_rows(staged.where(F.col("dump_date") == date_lit(d)))
         dim = load_dimension(dim, load, "reviewer_id", REVIEWER_TRACKED, d, f"{base}/snapshot-{i}",
@@ -204,13 +246,39 @@ def append_review_facts(spark: SparkSession, staged_dump: DataFrame, run_date, f
      .partitionBy("load_date").parquet(fact_dir))
 
 
-def replay_review_facts(spark: SparkSession, review_feed: DataFrame, fact_dir: str | None = None) -> DataFrame:
-    """Append every dump of ``review_feed`` in date order to the fact table."""
+def all_fact_rows(staged: DataFrame) -> DataFrame:
+    """Fact rows of every dump at once (distinct reviews per dump), without ids.
+
+    Reports that only count or aggregate facts read this directly, so they
+    need no id assignment and no materialised fact table.
+    """
+    rows = staged.select("dump_date", *REVIEW_IDENTITY).distinct()
+    return rows.select(
+        "reviewer_id", "asin", "helpful", "review_text", "summary", "review_rating",
+        date_key("review_time").alias("review_date_id"), F.col("review_time").alias("raw_review_time"),
+        F.col("dump_date").cast("timestamp_ntz").alias("ins_ts"))
+
+
+def replay_review_facts(spark: SparkSession, review_feed: DataFrame, fact_dir: str | None = None,
+                        incremental: bool = False) -> DataFrame:
+    """Build the fact table from every dump of ``review_feed``.
+
+    By default all loads are numbered in one pass (ids 1..N) and written as
+    one partition per load date; with ``incremental`` each dump is appended
+    in date order with :func:`append_review_facts`, as a daily run does.
+    """
     staged = stage_reviews(review_feed)
     base = scratch_path(spark, "fact_product_reviews")
     fact_dir = fact_dir or f"{base}/table"
-    for i, d in enumerate(_dump_dates(staged)):
-        append_review_facts(spark, staged.where(F.col("dump_date") == date_lit(d)), d, fact_dir, f"{base}/rows-{i}")
+    if incremental:
+        for i, d in enumerate(_dump_dates(staged)):
+            append_review_facts(spark, staged.where(F.col("dump_date") == date_lit(d)), d, fact_dir,
+                                f"{base}/rows-{i}")
+    else:
+        rows = all_fact_rows(staged)
+        with_ids = with_dense_ids(rows, f"{base}/rows", "product_review_id")
+        (with_ids.select(*FACT_COLUMNS, F.to_date("ins_ts").alias("load_date"))
+         .write.mode("overwrite").partitionBy("load_date").parquet(fact_dir))
     return spark.read.parquet(fact_dir).select(*FACT_COLUMNS)
 
 
@@ -310,6 +378,17 @@ def version_changes(dim: DataFrame, key: str, value: str, old: str, new: str,
 
 # Jobs over a folder of tables -------------------------------------------------
 
+def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_fact_rows(stage_reviews(read_table(spark, data_dir, "review_feed")))
+
+
+def _product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension as a lazy plan (no snapshot written), for reports."""
+    staged = stage_products(read_table(spark, data_dir, "product_feed"))
+    return scd2_backfill(all_product_loads(staged, build_price_buckets(spark)), "asin", PRODUCT_TRACKED,
+                         "dump_date").select(*DIM_PRODUCT_COLUMNS)
+
+
 def load_dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_dim_product(spark, read_table(spark, data_dir, "product_feed"))
 
@@ -346,19 +425,19 @@ def check_version_continuity_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_histogram(append_review_facts_job(spark, data_dir))
+    return rating_histogram(_fact_rows(spark, data_dir))
 
 
 def products_per_price_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products_per_price_bucket(load_dim_product_job(spark, data_dir), build_price_buckets(spark))
+    return products_per_price_bucket(_product_versions(spark, data_dir), build_price_buckets(spark))
 
 
 def products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products_per_category(load_dim_product_job(spark, data_dir))
+    return products_per_category(_product_versions(spark, data_dir))
 
 
 def current_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products_per_category(load_dim_product_job(spark, data_dir), current_only=True)
+    return products_per_category(_product_versions(spark, data_dir), current_only=True)
 
 
 def dim_product_as_of_job(spark: SparkSession, data_dir: str, as_of: str = "2026-02-04") -> DataFrame:
@@ -370,23 +449,23 @@ def fact_reviewer_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews_per_month(append_review_facts_job(spark, data_dir), build_dim_date(spark))
+    return reviews_per_month(_fact_rows(spark, data_dir), build_dim_date(spark))
 
 
 def product_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_rating_summary(append_review_facts_job(spark, data_dir))
+    return product_rating_summary(_fact_rows(spark, data_dir))
 
 
 def top_reviewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_reviewers(append_review_facts_job(spark, data_dir))
+    return top_reviewers(_fact_rows(spark, data_dir))
 
 
 def repeated_reviews_across_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeated_reviews_across_loads(append_review_facts_job(spark, data_dir))
+    return repeated_reviews_across_loads(_fact_rows(spark, data_dir))
 
 
 def orphan_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphan_reviews(append_review_facts_job(spark, data_dir), load_dim_product_job(spark, data_dir))
+    return orphan_reviews(_fact_rows(spark, data_dir), _product_versions(spark, data_dir))
 
 
 def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,3 +140,49 @@ def test_replay_matches_versions(spark, sf001):
     opened = dim.where(F.col("start_date") > dt.date(1900, 1, 1)).count()
     assert per["changed"] == opened
     assert per["new"] == r["keys"]
+
+
+def _rows(df, cols):
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda t: tuple(map(repr, t)))
+
+
+def test_one_pass_backfill_equals_dump_by_dump_merges(spark, sf001):
+    feed_p = spark.read.parquet(f"{sf001}/product_feed.parquet")
+    feed_r = spark.read.parquet(f"{sf001}/review_feed.parquet")
+    one = W.replay_dim_product(spark, feed_p)
+    inc = W.replay_dim_product(spark, feed_p, dim=W.empty_dim_product(spark))
+    assert _rows(one, W.DIM_PRODUCT_COLUMNS) == _rows(inc, W.DIM_PRODUCT_COLUMNS)
+    _, ch1 = W.replay_dim_product(spark, feed_p, with_changes=True)
+    _, ch2 = W.replay_dim_product(spark, feed_p, dim=W.empty_dim_product(spark), with_changes=True)
+    assert _rows(ch1, ["dump_date", "asin", "change"]) == _rows(ch2, ["dump_date", "asin", "change"])
+    r1 = W.replay_dim_reviewer(spark, feed_r)
+    r2 = W.replay_dim_reviewer(spark, feed_r, dim=W.empty_dim_reviewer(spark))
+    assert _rows(r1, W.DIM_REVIEWER_COLUMNS) == _rows(r2, W.DIM_REVIEWER_COLUMNS)
+    no_ids = [c for c in W.FACT_COLUMNS if c != "product_review_id"]
+    f1 = W.replay_review_facts(spark, feed_r)
+    f2 = W.replay_review_facts(spark, feed_r, incremental=True)
+    assert _rows(f1, no_ids) == _rows(f2, no_ids)
+    n = f1.count()
+    assert sorted(r[0] for r in f1.select("product_review_id").collect()) == list(range(1, n + 1))
+    assert sorted(r[0] for r in f2.select("product_review_id").collect()) == list(range(1, n + 1))
+
+
+def test_backfill_refuses_two_rows_for_one_key_and_date(spark):
+    loads = spark.createDataFrame([(dt.date(2024, 1, 1), "R5", "amy"), (dt.date(2024, 1, 1), "R5", "Zed")],
+                                  "dump_date date, reviewer_id string, reviewer_name string")
+    from ridgeline.operators.scd2 import scd2_backfill
+    with pytest.raises(Exception, match="several different rows"):
+        scd2_backfill(loads, "reviewer_id", ["reviewer_name"], "dump_date").collect()
+
+
+def test_conflicting_rows_in_one_dump_refuse_both_load_paths(spark, odd_dir):
+    # The odd-rows copy sends one product twice in a dump with different values.
+    feed = spark.read.parquet(f"{odd_dir}/product_feed.parquet")
+    with pytest.raises(Exception, match="several different rows|repeats"):
+        W.replay_dim_product(spark, feed)
+    with pytest.raises(DuplicateVersionError):
+        W.replay_dim_product(spark, feed, dim=W.empty_dim_product(spark))
+    # Reviewers choose one name per dump, so their dimension still loads.
+    r = version_continuity(W.replay_dim_reviewer(spark, spark.read.parquet(f"{odd_dir}/review_feed.parquet")),
+                           "reviewer_id", "dim_reviewer").first()
+    assert r["broken_keys"] == 0
