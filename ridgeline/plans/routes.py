@@ -367,3 +367,81 @@ BIKE_USAGE_SQL = """
 SELECT bike_id, count(*) AS hires, sum(duration)::BIGINT AS total_seconds,
        min(start_date) AS first_start, max(start_date) AS last_start
 FROM rides GROUP BY bike_id"""
+
+
+def _vincenty_sql(source: str, iterations: int = 20) -> tuple[str, str]:
+    """CTE text computing ``km`` for rows of ``source`` (with lat1, lon1, lat2,
+    lon2), one CTE per step of Vincenty's inverse method; returns (ctes, last)."""
+    f = "(1.0 / 298.257223563)"
+    a, b = "6378137.0", f"(6378137.0 * (1 - {f}))"
+    ctes = [
+        f"v_u AS (SELECT *, atan((1 - {f}) * tan(radians(lat1))) AS u1, atan((1 - {f}) * tan(radians(lat2))) AS u2, "
+        f"radians(lon2 - lon1) AS big_l FROM {source})",
+        "v_0 AS (SELECT *, sin(u1) AS su1, cos(u1) AS cu1, sin(u2) AS su2, cos(u2) AS cu2, big_l AS lam0 FROM v_u)",
+    ]
+    prev = "v_0"
+    for i in range(1, iterations + 2):
+        lam = f"lam{i - 1}"
+        ctes.append(f"v_{i}a AS (SELECT *, sqrt(power(cu2 * sin({lam}), 2) + power(cu1 * su2 - su1 * cu2 * cos({lam}), 2)) "
+                    f"AS ss{i}, su1 * su2 + cu1 * cu2 * cos({lam}) AS cs{i} FROM {prev})")
+        ctes.append(f"v_{i}b AS (SELECT *, atan2(ss{i}, cs{i}) AS sig{i}, "
+                    f"CASE WHEN ss{i} = 0 THEN 0.0 ELSE cu1 * cu2 * sin({lam}) / ss{i} END AS sa{i} FROM v_{i}a)")
+        ctes.append(f"v_{i}c AS (SELECT *, 1 - sa{i} * sa{i} AS c2a{i} FROM v_{i}b)")
+        ctes.append(f"v_{i}d AS (SELECT *, CASE WHEN c2a{i} = 0 THEN 0.0 ELSE cs{i} - 2 * su1 * su2 / c2a{i} END "
+                    f"AS c2sm{i}, {f} / 16 * c2a{i} * (4 + {f} * (4 - 3 * c2a{i})) AS cc{i} FROM v_{i}c)")
+        ctes.append(f"v_{i}e AS (SELECT *, big_l + (1 - cc{i}) * {f} * sa{i} * (sig{i} + cc{i} * ss{i} * "
+                    f"(c2sm{i} + cc{i} * cs{i} * (-1 + 2 * c2sm{i} * c2sm{i}))) AS lam{i} FROM v_{i}d)")
+        prev = f"v_{i}e"
+    n = iterations + 1   # the last pass uses sigma terms from lambda of the previous iteration
+    ctes.append(f"v_end AS (SELECT *, c2a{n} * ({a} * {a} - {b} * {b}) / ({b} * {b}) AS usq FROM {prev})")
+    ctes.append("v_ab AS (SELECT *, 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq))) AS big_a, "
+                "usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq))) AS big_b FROM v_end)")
+    ctes.append(
+        f"v_km AS (SELECT *, CASE WHEN (lat1 = lat2 AND lon1 = lon2) OR ss{n} = 0 THEN 0.0 ELSE "
+        f"{b} * big_a * (sig{n} - big_b * ss{n} * (c2sm{n} + big_b / 4 * (cs{n} * (-1 + 2 * c2sm{n} * c2sm{n}) "
+        f"- big_b / 6 * c2sm{n} * (-3 + 4 * ss{n} * ss{n}) * (-3 + 4 * c2sm{n} * c2sm{n})))) / 1000.0 END AS km "
+        f"FROM v_ab)")
+    return ",\n".join(ctes), "v_km"
+
+
+def _pair_km_sql() -> str:
+    ctes, last = _vincenty_sql("v_pairs")
+    return f"""
+pts AS ({USABLE_STATIONS_SQL}),
+v_pairs AS (
+  SELECT p.start_station_id, p.end_station_id, s.latitude AS lat1, s.longitude AS lon1,
+         e.latitude AS lat2, e.longitude AS lon2
+  FROM (SELECT DISTINCT start_station_id, end_station_id FROM rides
+        WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL) p
+  JOIN pts s ON p.start_station_id = s.id JOIN pts e ON p.end_station_id = e.id),
+{ctes},
+pair_km AS (SELECT start_station_id, end_station_id, km FROM {last})"""
+
+
+RIDE_DISTANCES_SQL = f"""
+WITH {_pair_km_sql()}
+SELECT r.rental_id, r.start_station_id, r.end_station_id, k.km AS distance_km
+FROM rides r JOIN pair_km k ON r.start_station_id = k.start_station_id AND r.end_station_id = k.end_station_id"""
+
+ROUTE_REPORT_SQL = f"""
+WITH {_pair_km_sql()}
+SELECT r.start_station_id, r.end_station_id AS stop_station_id, count(*) AS num_of_rides,
+       sum(k.km) AS total_distance
+FROM rides r JOIN pair_km k ON r.start_station_id = k.start_station_id AND r.end_station_id = k.end_station_id
+GROUP BY 1, 2"""
+
+TOP_ROUTES_SQL = f"""
+WITH rep AS ({ROUTE_REPORT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY num_of_rides DESC, start_station_id, stop_station_id) AS INTEGER) AS rank,
+       start_station_id, stop_station_id, num_of_rides, total_distance
+FROM rep ORDER BY num_of_rides DESC, start_station_id, stop_station_id LIMIT 10"""
+
+ROUTE_SPEED_SQL = f"""
+WITH {_pair_km_sql()}
+SELECT r.start_station_id, r.end_station_id AS stop_station_id,
+       count(*) FILTER (WHERE r.duration > 0) AS rides_timed,
+       CASE WHEN count(*) FILTER (WHERE r.duration > 0) > 0
+            THEN sum(k.km) FILTER (WHERE r.duration > 0) / (sum(r.duration) FILTER (WHERE r.duration > 0) / 3600.0)
+       END AS avg_speed_kmh
+FROM rides r JOIN pair_km k ON r.start_station_id = k.start_station_id AND r.end_station_id = k.end_station_id
+GROUP BY 1, 2"""

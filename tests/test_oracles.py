@@ -2,12 +2,16 @@
 
 import pytest
 
-from ridgeline.plans import routes, staging, trades, warehouse
+from ridgeline.plans import routes, staging, trade_streams, trades, warehouse
 from tests.conftest import assert_same_rows
 
 CASES = [
     ("resolve_stations", routes.resolve_stations_job, routes.RESOLVE_STATIONS_SQL, ["stations"]),
     ("unresolved_rides", routes.unresolved_rides_job, routes.UNRESOLVED_RIDES_SQL, ["rides", "stations"]),
+    ("route_report", routes.route_report_job, routes.ROUTE_REPORT_SQL, ["rides", "stations"]),
+    ("ride_distances", routes.ride_distances_job, routes.RIDE_DISTANCES_SQL, ["rides", "stations"]),
+    ("top_routes", routes.top_routes_job, routes.TOP_ROUTES_SQL, ["rides", "stations"]),
+    ("route_speed", routes.route_speed_job, routes.ROUTE_SPEED_SQL, ["rides", "stations"]),
     ("station_flows", routes.station_flows_job, routes.STATION_FLOWS_SQL, ["rides"]),
     ("round_trips_per_station", routes.round_trips_per_station_job, routes.ROUND_TRIPS_PER_STATION_SQL, ["rides"]),
     ("rides_per_station_day", routes.rides_per_station_day_job, routes.RIDES_PER_STATION_DAY_SQL, ["rides"]),
@@ -17,6 +21,28 @@ CASES = [
      ["product_feed"]),
     ("validate_review_feed", staging.validate_review_feed_job, staging.VALIDATE_REVIEW_FEED_SQL, ["review_feed"]),
     ("label_commit_batches", trades.label_commit_batches_job, trades.LABEL_COMMIT_BATCHES_SQL, ["trade_messages"]),
+    ("ingest_trade_stream", trade_streams.ingest_trade_stream_job, trades.INGEST_TRADE_STREAM_SQL,
+     ["trade_messages"]),
+    ("dedupe_trades", trades.dedupe_trades_job, trades.DEDUPE_TRADES_SQL, ["trade_messages"]),
+    ("missing_trade_seqs", trades.missing_trade_seqs_job, trades.MISSING_TRADE_SEQS_SQL, ["trade_messages"]),
+    ("trade_volume_by_direction", trades.trade_volume_by_direction_job, trades.TRADE_VOLUME_BY_DIRECTION_SQL,
+     ["trade_messages"]),
+    ("late_trade_messages", trades.late_trade_messages_job, trades.LATE_TRADE_MESSAGES_SQL, ["trade_messages"]),
+    ("trade_ohlc_per_minute", trade_streams.trade_ohlc_per_minute_job, trades.TRADE_OHLC_PER_MINUTE_SQL,
+     ["trade_messages"]),
+    ("trade_vwap_per_hour", trade_streams.trade_vwap_per_hour_job, trades.TRADE_VWAP_PER_HOUR_SQL,
+     ["trade_messages"]),
+    ("trade_volume_sliding_window", trade_streams.trade_volume_sliding_window_job,
+     trades.TRADE_VOLUME_SLIDING_WINDOW_SQL, ["trade_messages"]),
+    ("latest_trade_price", trade_streams.latest_trade_price_job, trades.LATEST_TRADE_PRICE_SQL, ["trade_messages"]),
+    ("stream_trade_counts_per_partition", trade_streams.stream_trade_counts_per_partition_job,
+     trades.STREAM_TRADE_COUNTS_PER_PARTITION_SQL, ["trade_messages"]),
+    ("trade_schema_drift", trades.trade_schema_drift_job, trades.TRADE_SCHEMA_DRIFT_SQL, ["trade_messages"]),
+    ("explode_trade_responses", trades.explode_trade_responses_job, trades.EXPLODE_TRADE_RESPONSES_SQL,
+     ["trade_responses"]),
+    ("poll_overlap", trades.poll_overlap_job, trades.POLL_OVERLAP_SQL, ["trade_responses"]),
+    ("relay_trade_responses", trade_streams.relay_trade_responses_job, trades.RELAY_TRADE_RESPONSES_SQL,
+     ["trade_responses"]),
     ("load_dim_reviewer", warehouse.load_dim_reviewer_job, warehouse.LOAD_DIM_REVIEWER_SQL, ["review_feed"]),
     ("reviewer_name_changes", warehouse.reviewer_name_changes_job, warehouse.REVIEWER_NAME_CHANGES_SQL,
      ["review_feed"]),
