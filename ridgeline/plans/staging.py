@@ -171,3 +171,28 @@ WHERE asin IS NOT NULL AND reviewerid IS NOT NULL AND reviewername IS NOT NULL A
 APPROX_REVIEWERS_EXACT_SQL = f"""
 SELECT asin, count(DISTINCT reviewer_id)::DOUBLE AS approx_reviewers
 FROM ({STAGED_REVIEWS_SQL}) s GROUP BY asin"""
+
+STAGED_PRODUCTS_SQL = """
+SELECT dump_date, asin, replace(title, chr(0), chr(65533)) AS title,
+       replace(description, chr(0), chr(65533)) AS description, categories[1][1] AS category,
+       to_json(categories) AS raw_categories, price,
+       CASE WHEN salesrank IS NOT NULL THEN to_json(map_from_entries(list_sort(map_entries(salesrank)))) END
+         AS sales_rank,
+       replace(imurl, chr(0), chr(65533)) AS imageurl, replace(brand, chr(0), chr(65533)) AS brand,
+       CASE WHEN related IS NOT NULL THEN to_json(map_from_entries(list_sort(map_entries(related)))) END AS related
+FROM product_feed
+WHERE asin IS NOT NULL AND title IS NOT NULL AND categories IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)"""
+
+STAGE_PRODUCT_FEED_SQL = STAGED_PRODUCTS_SQL
+
+STAGE_REVIEW_FEED_SQL = f"""
+SELECT dump_date, reviewer_id, asin, reviewer_name, CASE WHEN helpful IS NOT NULL THEN to_json(helpful) END AS helpful,
+       review_text, summary, review_rating, review_time
+FROM ({STAGED_REVIEWS_SQL}) s"""
+
+CHECK_DIMENSION_KEYS_SQL = f"""
+SELECT 'product' AS entity, dump_date, asin AS key, count(*) AS variants
+FROM (SELECT DISTINCT * FROM ({STAGED_PRODUCTS_SQL}) p) d GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'reviewer', dump_date, reviewer_id, count(DISTINCT reviewer_name)
+FROM ({STAGED_REVIEWS_SQL}) r GROUP BY 1, 2, 3 HAVING count(DISTINCT reviewer_name) > 1"""

@@ -24,7 +24,7 @@ from ridgeline.functions.dates import OPEN_END, date_key, date_lit, midnight_ntz
 from ridgeline.operators.keys import with_dense_ids
 from ridgeline.operators.scd2 import (assert_unique_versions, classify_load, scd2_backfill, scd2_merge,
                                        version_continuity)
-from ridgeline.plans.staging import STAGED_REVIEWS_SQL, stage_products, stage_reviews
+from ridgeline.plans.staging import STAGED_PRODUCTS_SQL, STAGED_REVIEWS_SQL, stage_products, stage_reviews
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize, read_table
 
@@ -548,3 +548,88 @@ SELECT reviewer_id, asin, review_time AS raw_review_time, review_rating, count(D
 FROM ({FACT_ROWS_SQL}) f
 GROUP BY reviewer_id, asin, helpful, review_text, summary, review_rating, review_time
 HAVING count(DISTINCT dump_date) > 1"""
+
+
+_BANDS_SQL = "VALUES " + ", ".join(f"({i + 1}, '{label}', {lo}, {hi})" for i, (label, lo, hi) in enumerate(PRICE_BANDS))
+_TRACKED_DIFF_SQL = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in PRODUCT_TRACKED)
+
+PRODUCT_LOADS_SQL = f"""
+SELECT l.*, b.price_bucket_id FROM (
+  SELECT DISTINCT dump_date, asin, title, description, category, raw_categories, price, sales_rank, imageurl,
+         brand, related FROM ({STAGED_PRODUCTS_SQL}) s) l
+LEFT JOIN ({_BANDS_SQL}) b(price_bucket_id, price_bucket, lower_limit, upper_limit)
+  ON l.price >= b.lower_limit AND l.price < b.upper_limit"""
+
+PRODUCT_MARKS_SQL = f"""
+SELECT *, row_number() OVER w = 1 AS is_first, ({_TRACKED_DIFF_SQL}) AS is_diff
+FROM ({PRODUCT_LOADS_SQL}) l
+WINDOW w AS (PARTITION BY asin ORDER BY dump_date)"""
+
+LOAD_DIM_PRODUCT_SQL = f"""
+SELECT asin, coalesce(next_date, DATE '2100-01-01') AS end_date, title, description, category, raw_categories,
+       price, price_bucket_id, sales_rank, imageurl, brand, related,
+       CASE WHEN is_first THEN DATE '1900-01-01' ELSE dump_date END AS start_date,
+       CAST(dump_date AS TIMESTAMP) AS ins_ts, CAST(coalesce(next_date, dump_date) AS TIMESTAMP) AS upd_ts
+FROM (SELECT *, lead(dump_date) OVER (PARTITION BY asin ORDER BY dump_date) AS next_date
+      FROM ({PRODUCT_MARKS_SQL}) m WHERE is_first OR is_diff) v"""
+
+PRODUCT_CHANGES_SQL = f"""
+WITH m AS ({PRODUCT_MARKS_SQL}),
+dumps AS (SELECT DISTINCT dump_date FROM m),
+firsts AS (SELECT asin, min(dump_date) AS first_date FROM m GROUP BY asin)
+SELECT dump_date, asin, CASE WHEN is_first THEN 'new' WHEN is_diff THEN 'changed' ELSE 'unchanged' END AS change
+FROM m
+UNION ALL
+SELECT d.dump_date, f.asin, 'absent' FROM firsts f JOIN dumps d ON d.dump_date > f.first_date
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.asin = f.asin AND m.dump_date = d.dump_date)"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+SELECT asin, start_date AS change_date, old_price, price AS new_price
+FROM (SELECT *, lag(price) OVER w AS old_price, lag(start_date) OVER w AS prev_start
+      FROM ({LOAD_DIM_PRODUCT_SQL}) d WINDOW w AS (PARTITION BY asin ORDER BY start_date)) x
+WHERE prev_start IS NOT NULL AND price IS DISTINCT FROM old_price"""
+
+PRICE_BAND_CHANGES_SQL = f"""
+SELECT asin, start_date AS change_date, old_bucket_id, price_bucket_id AS new_bucket_id
+FROM (SELECT *, lag(price_bucket_id) OVER w AS old_bucket_id, lag(start_date) OVER w AS prev_start
+      FROM ({LOAD_DIM_PRODUCT_SQL}) d WINDOW w AS (PARTITION BY asin ORDER BY start_date)) x
+WHERE prev_start IS NOT NULL AND price_bucket_id IS DISTINCT FROM old_bucket_id"""
+
+PRODUCTS_PER_PRICE_BUCKET_SQL = f"""
+SELECT b.price_bucket, count(*) AS product_cnt
+FROM ({LOAD_DIM_PRODUCT_SQL}) d
+LEFT JOIN ({_BANDS_SQL}) b(price_bucket_id, price_bucket, lower_limit, upper_limit)
+  ON d.price_bucket_id = b.price_bucket_id
+GROUP BY 1"""
+
+PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category, count(*) AS count FROM ({LOAD_DIM_PRODUCT_SQL}) d GROUP BY 1 ORDER BY 2 DESC"""
+
+CURRENT_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category, count(*) AS count FROM ({LOAD_DIM_PRODUCT_SQL}) d WHERE end_date = DATE '2100-01-01'
+GROUP BY 1 ORDER BY 2 DESC"""
+
+DIM_PRODUCT_AS_OF_SQL = f"""
+SELECT * FROM ({LOAD_DIM_PRODUCT_SQL}) d WHERE start_date <= DATE '2026-02-04' AND DATE '2026-02-04' < end_date"""
+
+ORPHAN_REVIEWS_SQL = f"""
+SELECT asin, count(*) AS reviews, count(DISTINCT reviewer_id) AS reviewers
+FROM ({FACT_ROWS_SQL}) f
+WHERE asin NOT IN (SELECT asin FROM ({PRODUCT_LOADS_SQL}) l)
+GROUP BY asin"""
+
+
+def _continuity_sql(dim_sql: str, key: str, name: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, count(DISTINCT {key}) AS keys, count(*) AS versions,
+       count(*) FILTER (WHERE end_date = DATE '2100-01-01') AS open_versions,
+       count(DISTINCT {key}) FILTER (WHERE bad) AS broken_keys
+FROM (SELECT {key}, end_date,
+             (row_number() OVER w = 1 AND start_date <> DATE '1900-01-01')
+             OR (row_number() OVER w > 1 AND start_date <> lag(end_date) OVER w)
+             OR (lead(start_date) OVER w IS NULL AND end_date <> DATE '2100-01-01') AS bad
+      FROM ({dim_sql}) d WINDOW w AS (PARTITION BY {key} ORDER BY start_date)) x"""
+
+
+CHECK_VERSION_CONTINUITY_SQL = (_continuity_sql(LOAD_DIM_PRODUCT_SQL, "asin", "dim_product") + "\nUNION ALL\n"
+                                + _continuity_sql(LOAD_DIM_REVIEWER_SQL, "reviewer_id", "dim_reviewer"))

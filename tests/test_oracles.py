@@ -43,6 +43,10 @@ CASES = [
     ("poll_overlap", trades.poll_overlap_job, trades.POLL_OVERLAP_SQL, ["trade_responses"]),
     ("relay_trade_responses", trade_streams.relay_trade_responses_job, trades.RELAY_TRADE_RESPONSES_SQL,
      ["trade_responses"]),
+    ("stage_product_feed", staging.stage_product_feed_job, staging.STAGE_PRODUCT_FEED_SQL, ["product_feed"]),
+    ("stage_review_feed", staging.stage_review_feed_job, staging.STAGE_REVIEW_FEED_SQL, ["review_feed"]),
+    ("check_dimension_keys", staging.check_dimension_keys_job, staging.CHECK_DIMENSION_KEYS_SQL,
+     ["product_feed", "review_feed"]),
     ("load_dim_reviewer", warehouse.load_dim_reviewer_job, warehouse.LOAD_DIM_REVIEWER_SQL, ["review_feed"]),
     ("reviewer_name_changes", warehouse.reviewer_name_changes_job, warehouse.REVIEWER_NAME_CHANGES_SQL,
      ["review_feed"]),
@@ -66,3 +70,29 @@ def test_matches_duckdb(spark, sf001, name, job, sql, tables):
 @pytest.mark.parametrize("name,job,sql,tables", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, name, job, sql, tables):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir, tables)
+
+
+# The product dimension refuses loads with two different rows for one product
+# on one date, which the odd-rows copy contains; these run on clean data only.
+PRODUCT_DIM_CASES = [
+    ("products_per_price_bucket", warehouse.products_per_price_bucket_job, warehouse.PRODUCTS_PER_PRICE_BUCKET_SQL,
+     ["product_feed"]),
+    ("products_per_category", warehouse.products_per_category_job, warehouse.PRODUCTS_PER_CATEGORY_SQL,
+     ["product_feed"]),
+    ("current_products_per_category", warehouse.current_products_per_category_job,
+     warehouse.CURRENT_PRODUCTS_PER_CATEGORY_SQL, ["product_feed"]),
+    ("orphan_reviews", warehouse.orphan_reviews_job, warehouse.ORPHAN_REVIEWS_SQL, ["product_feed", "review_feed"]),
+    ("load_dim_product", warehouse.load_dim_product_job, warehouse.LOAD_DIM_PRODUCT_SQL, ["product_feed"]),
+    ("product_changes", warehouse.product_changes_job, warehouse.PRODUCT_CHANGES_SQL, ["product_feed"]),
+    ("product_price_history", warehouse.product_price_history_job, warehouse.PRODUCT_PRICE_HISTORY_SQL,
+     ["product_feed"]),
+    ("price_band_changes", warehouse.price_band_changes_job, warehouse.PRICE_BAND_CHANGES_SQL, ["product_feed"]),
+    ("dim_product_as_of", warehouse.dim_product_as_of_job, warehouse.DIM_PRODUCT_AS_OF_SQL, ["product_feed"]),
+    ("check_version_continuity", warehouse.check_version_continuity_job, warehouse.CHECK_VERSION_CONTINUITY_SQL,
+     ["product_feed", "review_feed"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,tables", PRODUCT_DIM_CASES, ids=[c[0] for c in PRODUCT_DIM_CASES])
+def test_product_dimension_matches_duckdb(spark, sf001, name, job, sql, tables):
+    assert_same_rows(job(spark, sf001), sql, sf001, tables)
