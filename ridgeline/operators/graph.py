@@ -18,7 +18,7 @@ from ridgeline.sources.tables import materialize
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 1000,
+             damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 2000,
              checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly.
 
@@ -27,60 +27,67 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     Iterates until the L1 change between two iterations is below ``tol``.
     Returns columns ``node`` and ``rank`` (summing to 1).
 
-    Every node also gets a weight-0 self edge, so one join of the rank
-    vector with the edge table followed by one aggregate per target yields
-    both the incoming contributions and the node's previous rank: each
-    iteration reads the previous ranks once and the plan grows linearly.
+    The whole iteration is one join of the rank vector with an extended edge
+    table and one aggregate per target:
+
+    * every node has a weight-0 self edge, which carries its previous rank
+      (for the convergence test);
+    * dangling nodes send their whole rank to a virtual node (key null),
+      which passes it on evenly to every node in the next iteration. The
+      dangling mass therefore arrives one iteration late, which leaves the
+      fixed point unchanged and needs no global sum on the driver.
+
+    Iterations chain lazily and are written to the checkpoint folder every
+    ``checkpoint_every`` steps, where the convergence measure is read.
     The rank vector (one row per node) is broadcast when its size allows.
-    The global dangling mass and the convergence measure come back to the
-    driver as two numbers per iteration.
     """
     spark = edges.sparkSession
     e = (edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
          .groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
     base = scratch_path(spark, "pagerank")
-    node_ids = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = (node_ids.join(out_w.where(F.col("w_out") > 0).select(F.col("src").alias("node"), "w_out"), "node", "left")
-             .select("node", F.col("w_out").isNull().alias("dangling")))
+    node_ids = materialize(
+        e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct(),
+        f"{base}/nodes")
+    n = node_ids.count()
+    if n == 0:
+        return node_ids.select("node", F.lit(0.0).alias("rank"))
+    has_out = out_w.where(F.col("w_out") > 0).select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    nodes = node_ids.join(has_out, "node", "left").select("node", F.col("has_out").isNull().alias("dangling"))
+    virtual = F.lit(None).cast(node_ids.schema["node"].dataType)
     ext = (e.join(out_w, "src").where(F.col("w_out") > 0)
            .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"), F.lit(False).alias("self"))
            .union(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"),
-                               F.lit(True).alias("self"))))
+                               F.lit(True).alias("self")))
+           .union(nodes.where("dangling").select(F.col("node").alias("src"), virtual.alias("dst"),
+                                                 F.lit(1.0).alias("p"), F.lit(False).alias("self")))
+           .union(nodes.select(virtual.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"),
+                               F.lit(False).alias("self"))))
     ext = materialize(ext, f"{base}/edges").cache()
-    nodes = materialize(nodes, f"{base}/nodes")
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    small = n <= BROADCAST_ROW_LIMIT
-    ranks = nodes.select(F.col("node").alias("src"), "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    cached = []
-    for i in range(max_iterations):
-        teleport = (1 - damping) / n + damping * dangling_mass / n
-        g = (ext.join(F.broadcast(ranks) if small else ranks, "src")
+    small = n + 1 <= BROADCAST_ROW_LIMIT
+    start = nodes.select(F.col("node").alias("src"), F.lit(1.0 / n).alias("rank"))
+    mass0 = nodes.where("dangling").agg((F.count(F.lit(1)) / n).alias("rank")).select(virtual.alias("src"), "rank")
+    ranks = materialize(start.union(mass0), f"{base}/ranks-start")
+
+    def step(r: DataFrame) -> DataFrame:
+        rv = F.broadcast(r) if small else r
+        g = (ext.join(rv, ext["src"].eqNullSafe(rv["src"])).drop(rv["src"])
              .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"),
-                                 F.max(F.when(F.col("self"), F.col("rank"))).alias("prev"),
-                                 F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling")))
-        nxt = g.select(F.col("dst").alias("src"), "dangling",
-                       (F.lit(teleport) + damping * F.col("c")).alias("rank"), "prev")
-        if (i + 1) % checkpoint_every == 0:
-            nxt = materialize(nxt, f"{base}/ranks-{i}")
-        nxt = nxt.cache()
-        cached.append(nxt)
-        stats = nxt.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
-                        F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta")).first()
-        ranks = nxt.select("src", "dangling", "rank")
-        dangling_mass = stats["dm"]
-        if len(cached) > 2:
-            cached.pop(0).unpersist()
-        if stats["delta"] is not None and stats["delta"] < tol:
+                                 F.max(F.when(F.col("self"), F.col("rank"))).alias("prev")))
+        rank = F.when(F.col("dst").isNull(), F.col("c")).otherwise((1 - damping) / n + damping * F.col("c"))
+        return g.select(F.col("dst").alias("src"), rank.alias("rank"), "prev")
+
+    done = 0
+    while done < max_iterations:
+        for _ in range(checkpoint_every):
+            ranks = step(ranks.select("src", "rank"))
+        done += checkpoint_every
+        ranks = materialize(ranks, f"{base}/ranks-{done}")
+        delta = ranks.where(F.col("src").isNotNull()).agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        if delta is not None and delta < tol:
             break
-    result = materialize(ranks.select(F.col("src").alias("node"), "rank"), f"{base}/result")
-    for c in cached:
-        c.unpersist()
     ext.unpersist()
-    return result
+    return ranks.where(F.col("src").isNotNull()).select(F.col("src").alias("node"), "rank")
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b", nodes: DataFrame | None = None,
