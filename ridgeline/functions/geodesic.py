@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
@@ -43,8 +43,9 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
         F.sin(u2).alias("__su2"), F.cos(u2).alias("__cu2"),
         ((F.col(lon2) - F.col(lon1)) * rad).alias("__L"),
         (F.col(lat1).eqNullSafe(F.col(lat2)) & F.col(lon1).eqNullSafe(F.col(lon2))).alias("__same"),
+        ((F.col(lon2) - F.col(lon1)) * rad).alias("__lam"),
+        F.lit(None).cast("double").alias("__prev"),
     )
-    g = g.withColumn("__lam", F.col("__L")).withColumn("__prev", F.lit(None).cast("double"))
     su1, cu1, su2, cu2 = F.col("__su1"), F.col("__cu1"), F.col("__su2"), F.col("__cu2")
 
     def parts(lam):
@@ -79,13 +80,13 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     g = g.select("*", F.atan2(ss, cs).alias("__sig"),
                  F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / ss).alias("__sa"))
     sa = F.col("__sa")
-    g = g.withColumn("__c2a", 1 - sa * sa)
+    g = g.select("*", (1 - sa * sa).alias("__c2a"))
     c2a = F.col("__c2a")
-    g = g.withColumn("__c2sm", F.when(c2a == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / c2a))
-    g = g.withColumn("__u2", c2a * (a * a - b * b) / (b * b))
+    g = g.select("*", F.when(c2a == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / c2a).alias("__c2sm"),
+                 (c2a * (a * a - b * b) / (b * b)).alias("__u2"))
     u2c = F.col("__u2")
-    g = g.withColumn("__A", 1 + u2c / 16384 * (4096 + u2c * (-768 + u2c * (320 - 175 * u2c))))
-    g = g.withColumn("__B", u2c / 1024 * (256 + u2c * (-128 + u2c * (74 - 47 * u2c))))
+    g = g.select("*", (1 + u2c / 16384 * (4096 + u2c * (-768 + u2c * (320 - 175 * u2c)))).alias("__A"),
+                 (u2c / 1024 * (256 + u2c * (-128 + u2c * (74 - 47 * u2c)))).alias("__B"))
     bb, c2sm, sig = F.col("__B"), F.col("__c2sm"), F.col("__sig")
     dsig = bb * ss * (c2sm + bb / 4 * (cs * (-1 + 2 * c2sm * c2sm)
                                        - bb / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))

@@ -43,12 +43,6 @@ def first_category(categories: Column | str) -> Column:
     return F.get(F.get(col, 0), 0)
 
 
-def is_missing(c: Column | str) -> Column:
-    """Null, or NaN for floating-point columns."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.isNull()
-
-
 def null_or_nan(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.isNull() | F.isnan(col)
