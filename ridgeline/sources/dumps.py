@@ -17,6 +17,7 @@ from __future__ import annotations
 import ast
 import io
 import json
+import sys
 import tokenize
 
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
+from pyspark import cloudpickle
 
 from ridgeline.functions.trades import is_object
 
@@ -69,6 +71,11 @@ def literal_record(line: str | None) -> str | None:
         return None
 
 
+# Ship the parser with the UDF itself, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(StringType())
 def literal_record_udf(lines: pd.Series) -> pd.Series:
     return lines.map(literal_record)

@@ -153,3 +153,20 @@ def test_infer_schema_kinds(spark):
     assert got[("products", "brand")] == (1, ["null"])
     assert got[("products", "categories")] == (1, ["array"])
     assert got[("reviews", "reviewerid")] == (1, ["string"])
+
+
+def test_literal_parser_ships_without_the_package(tmp_path):
+    # Python workers may not have this package installed: the UDF must carry its code.
+    import os
+    import subprocess
+    import sys
+    from pyspark import cloudpickle
+    from ridgeline.sources.dumps import literal_record_udf
+    payload = cloudpickle.dumps(literal_record_udf.func)
+    code = ("import pickle, sys, pandas as pd; f = pickle.loads(sys.stdin.buffer.read()); "
+            "print(f(pd.Series([\"{'a': u'caf\\\\xe9'}\", 'junk']))[0])")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], input=payload, capture_output=True, cwd=tmp_path, env=env,
+                         timeout=120)
+    assert out.returncode == 0, out.stderr.decode()
+    assert json.loads(out.stdout.decode().strip()) == {"a": "café"}
