@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.joins import BROADCAST_ROW_LIMIT
-from ridgeline.session import scratch_path
+from ridgeline.session import scratch_path, session_conf
 from ridgeline.sources.tables import materialize
 
 
@@ -64,7 +64,20 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
            .union(nodes.select(virtual.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"),
                                F.lit(False).alias("self"))))
     ext = materialize(ext, f"{base}/edges").cache()
+    edge_rows = ext.count()
     small = n + 1 <= BROADCAST_ROW_LIMIT
+    # Iterations move little data each: size their shuffles by the edge table
+    # (about a million edges per partition) and skip adaptive re-planning.
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-edge_rows // 1_000_000)))
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}):
+        result = _pagerank_iterations(spark, ext, nodes, n, small, damping, tol, max_iterations, checkpoint_every,
+                                      base, virtual)
+    ext.unpersist()
+    return result
+
+
+def _pagerank_iterations(spark, ext, nodes, n, small, damping, tol, max_iterations, checkpoint_every, base,
+                         virtual):
     start = nodes.select(F.col("node").alias("src"), F.lit(1.0 / n).alias("rank"))
     mass0 = nodes.where("dangling").agg((F.count(F.lit(1)) / n).alias("rank")).select(virtual.alias("src"), "rank")
     ranks = materialize(start.union(mass0), f"{base}/ranks-start")
@@ -86,7 +99,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         delta = ranks.where(F.col("src").isNotNull()).agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         if delta is not None and delta < tol:
             break
-    ext.unpersist()
     return ranks.where(F.col("src").isNotNull()).select(F.col("src").alias("node"), "rank")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +77,24 @@ def local_path(path: str) -> str:
 
 def exists_local(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict):
+    """Apply SQL settings for the duration of a block and restore them after.
+
+    Iterative jobs over small tables use it to skip adaptive re-planning and
+    to size shuffles by their own data rather than the session default.
+    """
+    missing = object()
+    saved = {k: spark.conf.get(k, None) if spark.conf.get(k, None) is not None else missing for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is missing:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

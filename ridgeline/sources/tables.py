@@ -27,3 +27,17 @@ def materialize(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_source(spark: SparkSession, location: str, fmt: str = "parquet", columns: list[str] | None = None,
+                options: dict | None = None) -> DataFrame:
+    """Read only ``columns`` of a table in any Spark source format.
+
+    ``fmt`` is whatever the cluster has a connector for (parquet, orc, delta,
+    bigquery, jdbc, ...); ``location`` is a path or table name as that
+    connector expects. Selecting the columns here lets the source prune the
+    rest at the scan.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    df = reader.load(location) if location else reader.load()
+    return df.select(*columns) if columns else df

@@ -41,3 +41,11 @@ def test_trade_stream_into_a_database(spark, tmp_path):
     q.awaitTermination()
     assert jdbc.read_query(spark, url, "SELECT COUNT(*) AS n FROM trades").first()[0] == 4
     assert jdbc.read_query(spark, url, "SELECT COUNT(*) AS n FROM trades_quarantine").first()[0] == 1
+
+
+def test_read_source_prunes_columns(spark, sf001):
+    from ridgeline.sources.tables import read_source
+    df = read_source(spark, f"{sf001}/stations.parquet", "parquet", ["id", "latitude", "longitude"])
+    assert df.columns == ["id", "latitude", "longitude"]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint,latitude:double,longitude:double>" in plan
