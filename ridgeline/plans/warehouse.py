@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import OPEN_END, date_key, date_lit, midnight_ntz
+from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.keys import with_dense_ids
 from ridgeline.operators.scd2 import (assert_unique_versions, classify_load, scd2_backfill, scd2_merge,
                                        version_continuity)
@@ -141,7 +142,7 @@ def absent_keys(loads: DataFrame, key: str) -> DataFrame:
     output has one row per key and later dump, which is what it reports.
     """
     firsts = loads.groupBy(key).agg(F.min("dump_date").alias("__first"))
-    dates = F.broadcast(loads.select(F.col("dump_date").alias("__d")).distinct())
+    dates = bounded_broadcast(loads.select(F.col("dump_date").alias("__d")).distinct())
     cand = firsts.join(dates, F.col("__d") > F.col("__first")).select(F.col("__d").alias("dump_date"), key)
     return cand.join(loads.select("dump_date", key), ["dump_date", key], "left_anti")
 

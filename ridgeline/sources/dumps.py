@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType
 from pyspark import cloudpickle
 
 from ridgeline.functions.trades import is_object
+from ridgeline.operators.joins import bounded_broadcast
 
 # JSON spellings of constants, mapped to Python's (same length, so the line can
 # be patched in place at the tokenizer's positions).
@@ -120,9 +121,9 @@ def number_lines(text_lines: DataFrame, file_col: str = "file_name") -> DataFram
     d = text_lines.select(F.col("value").alias("line"), F.input_file_name().alias("__path"),
                           F.monotonically_increasing_id().alias("__id"))
     d = d.withColumn(file_col, F.element_at(F.split("__path", "/"), -1))
-    # One row per file: broadcast the first id of each file back to its lines.
+    # One row per file: broadcast (after a size check) the first id of each file to its lines.
     firsts = d.groupBy(file_col).agg(F.min("__id").alias("__first"))
-    return d.join(F.broadcast(firsts), file_col).select(
+    return d.join(bounded_broadcast(firsts), file_col).select(
         file_col, (F.col("__id") - F.col("__first") + 1).alias("line_no"), "line")
 
 
