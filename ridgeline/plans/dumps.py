@@ -155,6 +155,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dump_lines")
 
 
+def dump_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every dump file that are not records, with the reason: what
+    the staging loads quarantine."""
+    return reject_reasons(parse_dump_lines(_lines(spark, data_dir)))
+
+
 def parse_dump_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_dump_lines(_lines(spark, data_dir)).select("file_name", "line_no", "parsed", "record")
 

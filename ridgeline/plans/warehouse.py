@@ -390,6 +390,35 @@ def _product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                          "dump_date").select(*DIM_PRODUCT_COLUMNS)
 
 
+def warehouse_load_counts(staged_products: DataFrame, staged_reviews: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per dump date: product load rows, product versions opened (new or
+    changed) and closed (changed), reviewer versions opened and closed, and
+    review facts appended. Every count comes from one grouped aggregate per
+    table, joined on the date."""
+    loads = all_product_loads(staged_products, buckets)
+    _, marks = scd2_backfill(loads, "asin", PRODUCT_TRACKED, "dump_date", with_changes=True)
+    p = marks.groupBy("dump_date").agg(
+        F.count(F.lit(1)).alias("products_loaded"),
+        F.count(F.when(F.col("change") != "unchanged", 1)).alias("product_versions_opened"),
+        F.count(F.when(F.col("change") == "changed", 1)).alias("product_versions_closed"))
+    _, rmarks = scd2_backfill(all_reviewer_loads(staged_reviews), "reviewer_id", REVIEWER_TRACKED, "dump_date",
+                              with_changes=True)
+    r = rmarks.groupBy("dump_date").agg(
+        F.count(F.when(F.col("change") != "unchanged", 1)).alias("reviewer_versions_opened"),
+        F.count(F.when(F.col("change") == "changed", 1)).alias("reviewer_versions_closed"))
+    f = (all_fact_rows(staged_reviews).groupBy(F.to_date("ins_ts").alias("dump_date"))
+         .agg(F.count(F.lit(1)).alias("facts_appended")))
+    out = p.join(r, "dump_date", "full").join(f, "dump_date", "full")
+    counts = [c for c in out.columns if c != "dump_date"]
+    return out.select("dump_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def warehouse_load_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_load_counts(stage_products(read_table(spark, data_dir, "product_feed")),
+                                 stage_reviews(read_table(spark, data_dir, "review_feed")),
+                                 build_price_buckets(spark))
+
+
 def load_dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_dim_product(spark, read_table(spark, data_dir, "product_feed"))
 

@@ -186,3 +186,27 @@ def test_conflicting_rows_in_one_dump_refuse_both_load_paths(spark, odd_dir):
     r = version_continuity(W.replay_dim_reviewer(spark, spark.read.parquet(f"{odd_dir}/review_feed.parquet")),
                            "reviewer_id", "dim_reviewer").first()
     assert r["broken_keys"] == 0
+
+
+def test_load_counts_agree_with_the_dimensions(spark, sf001):
+    counts = {r["dump_date"]: r for r in W.warehouse_load_counts_job(spark, sf001).collect()}
+    dim = W.load_dim_product_job(spark, sf001)
+    opened = {r[0]: r[1] for r in dim.where(F.col("start_date") > dt.date(1900, 1, 1))
+              .groupBy("start_date").count().collect()}
+    first = dim.where(F.col("start_date") == dt.date(1900, 1, 1)).groupBy(F.to_date("ins_ts")).count().collect()
+    for d, r in counts.items():
+        assert r["product_versions_closed"] == opened.get(d, 0)
+    assert sum(r["product_versions_opened"] for r in counts.values()) == dim.count()
+    assert sum(x[1] for x in first) == dim.select("asin").distinct().count()
+    facts = W.append_review_facts_job(spark, sf001)
+    assert sum(r["facts_appended"] for r in counts.values()) == facts.count()
+    rev = W.load_dim_reviewer_job(spark, sf001)
+    assert sum(r["reviewer_versions_opened"] for r in counts.values()) == rev.count()
+
+
+def test_dump_line_rejects(spark, sf001):
+    from ridgeline.plans.dumps import dump_line_rejects_job, parse_dump_lines_job
+    rejects = dump_line_rejects_job(spark, sf001)
+    unparsed = parse_dump_lines_job(spark, sf001).where(~F.col("parsed"))
+    assert sorted((r[0], r[1]) for r in rejects.select("file_name", "line_no").collect()) == \
+        sorted((r[0], r[1]) for r in unparsed.select("file_name", "line_no").collect())
