@@ -445,3 +445,17 @@ SELECT r.start_station_id, r.end_station_id AS stop_station_id,
        END AS avg_speed_kmh
 FROM rides r JOIN pair_km k ON r.start_station_id = k.start_station_id AND r.end_station_id = k.end_station_id
 GROUP BY 1, 2"""
+
+
+def _matrix_sql() -> str:
+    ctes, last = _vincenty_sql("v_pairs")
+    return f"""
+WITH pts AS ({USABLE_STATIONS_SQL}),
+v_pairs AS (SELECT a.id AS from_id, b.id AS to_id, a.latitude AS lat1, a.longitude AS lon1,
+                   b.latitude AS lat2, b.longitude AS lon2
+            FROM pts a JOIN pts b ON a.id <> b.id),
+{ctes}
+SELECT from_id, to_id, km AS distance_km FROM {last}"""
+
+
+STATION_DISTANCE_MATRIX_SQL = _matrix_sql()

@@ -663,3 +663,25 @@ FROM (SELECT {key}, end_date,
 
 CHECK_VERSION_CONTINUITY_SQL = (_continuity_sql(LOAD_DIM_PRODUCT_SQL, "asin", "dim_product") + "\nUNION ALL\n"
                                 + _continuity_sql(LOAD_DIM_REVIEWER_SQL, "reviewer_id", "dim_reviewer"))
+
+_REVIEWER_MARKS_SQL = f"""
+SELECT *, row_number() OVER w = 1 AS is_first, name IS DISTINCT FROM lag(name) OVER w AS is_diff
+FROM (SELECT dump_date, reviewer_id, min(reviewer_name) AS name FROM ({STAGED_REVIEWS_SQL}) s GROUP BY 1, 2) l
+WINDOW w AS (PARTITION BY reviewer_id ORDER BY dump_date)"""
+
+WAREHOUSE_LOAD_COUNTS_SQL = f"""
+WITH p AS (SELECT dump_date, count(*) AS products_loaded,
+                  count(*) FILTER (WHERE is_first OR is_diff) AS product_versions_opened,
+                  count(*) FILTER (WHERE NOT is_first AND is_diff) AS product_versions_closed
+           FROM ({PRODUCT_MARKS_SQL}) m GROUP BY 1),
+r AS (SELECT dump_date, count(*) FILTER (WHERE is_first OR is_diff) AS reviewer_versions_opened,
+             count(*) FILTER (WHERE NOT is_first AND is_diff) AS reviewer_versions_closed
+      FROM ({_REVIEWER_MARKS_SQL}) m GROUP BY 1),
+f AS (SELECT dump_date, count(*) AS facts_appended FROM ({FACT_ROWS_SQL}) x GROUP BY 1)
+SELECT coalesce(p.dump_date, r.dump_date, f.dump_date) AS dump_date,
+       coalesce(products_loaded, 0) AS products_loaded, coalesce(product_versions_opened, 0) AS product_versions_opened,
+       coalesce(product_versions_closed, 0) AS product_versions_closed,
+       coalesce(reviewer_versions_opened, 0) AS reviewer_versions_opened,
+       coalesce(reviewer_versions_closed, 0) AS reviewer_versions_closed, coalesce(facts_appended, 0) AS facts_appended
+FROM p FULL JOIN r ON p.dump_date = r.dump_date
+FULL JOIN f ON coalesce(p.dump_date, r.dump_date) = f.dump_date"""

@@ -75,6 +75,9 @@ def test_matches_duckdb_on_odd_rows(spark, odd_dir, name, job, sql, tables):
 # The product dimension refuses loads with two different rows for one product
 # on one date, which the odd-rows copy contains; these run on clean data only.
 PRODUCT_DIM_CASES = [
+    ("station_distance_matrix", routes.station_distance_matrix_job, routes.STATION_DISTANCE_MATRIX_SQL, ["stations"]),
+    ("warehouse_load_counts", warehouse.warehouse_load_counts_job, warehouse.WAREHOUSE_LOAD_COUNTS_SQL,
+     ["product_feed", "review_feed"]),
     ("products_per_price_bucket", warehouse.products_per_price_bucket_job, warehouse.PRODUCTS_PER_PRICE_BUCKET_SQL,
      ["product_feed"]),
     ("products_per_category", warehouse.products_per_category_job, warehouse.PRODUCTS_PER_CATEGORY_SQL,
