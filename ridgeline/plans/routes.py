@@ -315,7 +315,7 @@ def station_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_rank(route_report(_rides(spark, data_dir), _stations(spark, data_dir)))
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names) ----
+# Expected-result SQL (DuckDB, over tables registered as views under their names) ----
 
 USABLE_STATIONS_SQL = """
 SELECT id, latitude, longitude FROM (

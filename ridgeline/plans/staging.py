@@ -136,7 +136,7 @@ def approx_reviewers_per_product_job(spark: SparkSession, data_dir: str) -> Data
     return approx_reviewers_per_product(stage_review_feed_job(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names) ----
+# Expected-result SQL (DuckDB, over tables registered as views under their names) ----
 
 VALIDATE_PRODUCT_FEED_SQL = """
 SELECT dump_date, reason, count(*) AS rows FROM (

@@ -512,7 +512,7 @@ def reviewer_name_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            "new_name", only_differences=False)
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names) ----
+# Expected-result SQL (DuckDB, over tables registered as views under their names) ----
 # The type-2 replay is restated with window functions: a key's loaded values
 # per dump, a new version wherever they differ from the key's previous load.
 
