@@ -210,3 +210,21 @@ def test_dump_line_rejects(spark, sf001):
     unparsed = parse_dump_lines_job(spark, sf001).where(~F.col("parsed"))
     assert sorted((r[0], r[1]) for r in rejects.select("file_name", "line_no").collect()) == \
         sorted((r[0], r[1]) for r in unparsed.select("file_name", "line_no").collect())
+
+
+def test_category_counts_all_versions_and_current_ones(spark):
+    from ridgeline.plans.staging import stage_products
+    feed = spark.createDataFrame([
+        (dt.date(2024, 1, 1), "P1", "t", 5.0, None, None, None, [["A"]], None, None),
+        (dt.date(2024, 1, 2), "P1", "t", 6.0, None, None, None, [["A"]], None, None),   # price change: 2 versions
+        (dt.date(2024, 1, 1), "P2", "u", 5.0, None, None, None, [["B"]], None, None),
+    ], "dump_date date, asin string, title string, price double, imurl string, related map<string,array<string>>, "
+       "salesrank map<string,bigint>, categories array<array<string>>, brand string, description string")
+    dim = W.replay_dim_product(spark, feed)
+    all_versions = {r["category"]: r["count"] for r in W.products_per_category(dim).collect()}
+    current = {r["category"]: r["count"] for r in W.products_per_category(dim, current_only=True).collect()}
+    assert all_versions == {"A": 2, "B": 1} and current == {"A": 1, "B": 1}
+    hist = {(r["asin"], r["change_date"]): (r["old_price"], r["new_price"])
+            for r in W.version_changes(dim, "asin", "price", "old_price", "new_price").collect()}
+    assert hist == {("P1", dt.date(2024, 1, 2)): (5.0, 6.0)}
+    assert stage_products(feed).count() == 3
