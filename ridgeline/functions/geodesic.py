@@ -1,9 +1,12 @@
-"""Geodesic distance on the WGS-84 ellipsoid as a Spark column expression.
+"""Geodesic distance on the WGS-84 ellipsoid as a Spark SQL expression chain.
 
 Vincenty's inverse method (Survey Review, 1975), unrolled into a fixed number
-of chained projections so that it stays inside whole-stage code generation.
-Each iteration is one ``select``; Catalyst does not inline the repeated,
-non-trivial sub-expressions, so the plan grows linearly with iterations.
+of iterations. Each step is one nested ``SELECT`` adding a few columns, and
+the whole chain goes to ``spark.sql`` as one statement over the input
+DataFrame: Spark analyzes it once (building it projection by projection
+through the DataFrame API costs one analysis per step), the projections stay
+inside whole-stage code generation, and the plan grows linearly with the
+number of iterations.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
@@ -22,82 +24,56 @@ ITERATIONS = 6
 TOLERANCE = 1e-12
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def geodesic_sql(columns: list[str], lat1: str, lon1: str, lat2: str, lon2: str, out: str = "distance_km",
+                 iterations: int = ITERATIONS) -> str:
+    """The SQL text computing ``out`` over ``{df}`` (a DataFrame parameter)."""
+    f, b = WGS84_F, WGS84_B
+    rad = math.pi / 180.0
+    la1, lo1, la2, lo2 = _q(lat1), _q(lon1), _q(lat2), _q(lon2)
+    q = (f"SELECT *, atan({1 - f!r} * tan({la1} * {rad!r})) AS __u1, atan({1 - f!r} * tan({la2} * {rad!r})) AS __u2, "
+         f"({lo2} - {lo1}) * {rad!r} AS __big_l FROM {{df}}")
+    q = (f"SELECT *, sin(__u1) AS __su1, cos(__u1) AS __cu1, sin(__u2) AS __su2, cos(__u2) AS __cu2, "
+         f"__big_l AS __lam0 FROM ({q})")
+    n = iterations + 1          # the last pass evaluates the series with the settled lambda
+    for i in range(1, n + 1):
+        lam, ss, cs = f"__lam{i - 1}", f"__ss{i}", f"__cs{i}"
+        q = (f"SELECT *, sqrt(pow(__cu2 * sin({lam}), 2) + pow(__cu1 * __su2 - __su1 * __cu2 * cos({lam}), 2)) AS {ss}, "
+             f"__su1 * __su2 + __cu1 * __cu2 * cos({lam}) AS {cs} FROM ({q})")
+        sa = f"(CASE WHEN {ss} = 0 THEN 0.0 ELSE __cu1 * __cu2 * sin({lam}) / {ss} END)"
+        q = f"SELECT *, atan2({ss}, {cs}) AS __sig{i}, {sa} AS __sa{i}, 1 - {sa} * {sa} AS __c2a{i} FROM ({q})"
+        c2a = f"__c2a{i}"
+        c2sm = f"(CASE WHEN {c2a} = 0 THEN 0.0 ELSE {cs} - 2 * __su1 * __su2 / {c2a} END)"
+        if i < n:
+            cc = f"({f!r} / 16 * {c2a} * (4 + {f!r} * (4 - 3 * {c2a})))"
+            q = (f"SELECT *, __big_l + (1 - {cc}) * {f!r} * __sa{i} * (__sig{i} + {cc} * {ss} * "
+                 f"({c2sm} + {cc} * {cs} * (-1 + 2 * {c2sm} * {c2sm}))) AS __lam{i} FROM ({q})")
+        else:
+            q = f"SELECT *, {c2sm} AS __c2sm, {c2a} * {(WGS84_A ** 2 - b * b) / (b * b)!r} AS __usq FROM ({q})"
+    q = (f"SELECT *, 1 + __usq / 16384 * (4096 + __usq * (-768 + __usq * (320 - 175 * __usq))) AS __big_a, "
+         f"__usq / 1024 * (256 + __usq * (-128 + __usq * (74 - 47 * __usq))) AS __big_b FROM ({q})")
+    ss, cs, c2 = f"__ss{n}", f"__cs{n}", "__c2sm"
+    km = (f"{b!r} * __big_a * (__sig{n} - __big_b * {ss} * ({c2} + __big_b / 4 * ({cs} * (-1 + 2 * {c2} * {c2}) "
+          f"- __big_b / 6 * {c2} * (-3 + 4 * {ss} * {ss}) * (-3 + 4 * {c2} * {c2})))) / 1000.0")
+    dist = (f"CASE WHEN {la1} IS NULL OR {lo1} IS NULL OR {la2} IS NULL OR {lo2} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN ({la1} <=> {la2} AND {lo1} <=> {lo2}) OR {ss} = 0 THEN 0.0 "
+            f"WHEN abs(__lam{iterations} - __lam{iterations - 1}) <= {TOLERANCE!r} THEN {km} "
+            f"ELSE CAST(raise_error('geodesic distance did not converge (nearly antipodal points)') AS DOUBLE) END")
+    keep = ", ".join(_q(c) for c in columns if c != out)
+    return f"SELECT {keep + ', ' if keep else ''}{dist} AS {_q(out)} FROM ({q})"
+
+
 def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                      out: str = "distance_km", iterations: int = ITERATIONS) -> DataFrame:
     """Add column ``out``: the ellipsoidal distance in km between two points.
 
     Coincident points give exactly 0. Pairs for which the iteration does not
-    settle (nearly antipodal points, which a city's stations never are) make
-    the query fail with a clear error instead of returning a wrong number.
-    Null coordinates give a null distance.
+    settle within ``iterations`` steps (nearly antipodal points, which a
+    city's stations never are) make the query fail with a clear error rather
+    than return a wrong number. Null coordinates give a null distance.
     """
-    a, f, b = WGS84_A, WGS84_F, WGS84_B
-    tmp = [f"__g{i}" for i in range(8)]
-    cols = [F.col(c) for c in df.columns]
-    rad = math.pi / 180.0
-    u1 = F.atan((1 - f) * F.tan(F.col(lat1) * rad))
-    u2 = F.atan((1 - f) * F.tan(F.col(lat2) * rad))
-    g = df.select(
-        *cols,
-        F.sin(u1).alias("__su1"), F.cos(u1).alias("__cu1"),
-        F.sin(u2).alias("__su2"), F.cos(u2).alias("__cu2"),
-        ((F.col(lon2) - F.col(lon1)) * rad).alias("__L"),
-        (F.col(lat1).eqNullSafe(F.col(lat2)) & F.col(lon1).eqNullSafe(F.col(lon2))).alias("__same"),
-        ((F.col(lon2) - F.col(lon1)) * rad).alias("__lam"),
-        F.lit(None).cast("double").alias("__prev"),
-    )
-    su1, cu1, su2, cu2 = F.col("__su1"), F.col("__cu1"), F.col("__su2"), F.col("__cu2")
-
-    def parts(lam):
-        ss = F.sqrt((cu2 * F.sin(lam)) ** 2 + (cu1 * su2 - su1 * cu2 * F.cos(lam)) ** 2)
-        cs = su1 * su2 + cu1 * cu2 * F.cos(lam)
-        return ss, cs
-
-    def step(frame: DataFrame) -> DataFrame:
-        # One projection per iteration; repeated sub-expressions are shared by
-        # code generation's common-subexpression elimination.
-        lam = F.col("__lam")
-        ss, cs = parts(lam)
-        sig = F.atan2(ss, cs)
-        sa = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / ss)
-        c2a = 1 - sa * sa
-        c2sm = F.when(c2a == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / c2a)
-        cc = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-        new_lam = F.col("__L") + (1 - cc) * f * sa * (sig + cc * ss * (c2sm + cc * cs * (-1 + 2 * c2sm * c2sm)))
-        keep = [c for c in frame.columns if c not in ("__lam", "__prev")]
-        return frame.select(*keep, lam.alias("__prev"), new_lam.alias("__lam"))
-
-    for _ in range(iterations):
-        g = step(g)
-    # Final pass with the settled lambda.
-    lam = F.col("__lam")
-    g = g.select(
-        "*",
-        F.sqrt((cu2 * F.sin(lam)) ** 2 + (cu1 * su2 - su1 * cu2 * F.cos(lam)) ** 2).alias("__ss"),
-        (su1 * su2 + cu1 * cu2 * F.cos(lam)).alias("__cs"),
-    )
-    ss, cs = F.col("__ss"), F.col("__cs")
-    g = g.select("*", F.atan2(ss, cs).alias("__sig"),
-                 F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / ss).alias("__sa"))
-    sa = F.col("__sa")
-    g = g.select("*", (1 - sa * sa).alias("__c2a"))
-    c2a = F.col("__c2a")
-    g = g.select("*", F.when(c2a == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / c2a).alias("__c2sm"),
-                 (c2a * (a * a - b * b) / (b * b)).alias("__u2"))
-    u2c = F.col("__u2")
-    g = g.select("*", (1 + u2c / 16384 * (4096 + u2c * (-768 + u2c * (320 - 175 * u2c)))).alias("__A"),
-                 (u2c / 1024 * (256 + u2c * (-128 + u2c * (74 - 47 * u2c)))).alias("__B"))
-    bb, c2sm, sig = F.col("__B"), F.col("__c2sm"), F.col("__sig")
-    dsig = bb * ss * (c2sm + bb / 4 * (cs * (-1 + 2 * c2sm * c2sm)
-                                       - bb / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-    km = b * F.col("__A") * (sig - dsig) / 1000.0
-    settled = F.abs(F.col("__lam") - F.col("__prev")) <= TOLERANCE
-    dist = (
-        F.when(F.col(lat1).isNull() | F.col(lon1).isNull() | F.col(lat2).isNull() | F.col(lon2).isNull(),
-               F.lit(None).cast("double"))
-        .when(F.col("__same") | (ss == 0), F.lit(0.0))
-        .when(settled, km)
-        .otherwise(F.raise_error(F.lit("geodesic distance did not converge (nearly antipodal points)"))
-                   .cast("double"))
-    )
-    return g.select(*cols, dist.alias(out))
+    text = geodesic_sql(df.columns, lat1, lon1, lat2, lon2, out, iterations)
+    return df.sparkSession.sql(text, df=df)
