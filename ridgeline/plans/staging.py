@@ -26,7 +26,7 @@ STAGED_REVIEW_COLUMNS = ["dump_date", "reviewer_id", "asin", "reviewer_name", "h
                          "review_rating", "review_time"]
 
 
-def product_reject_reason(df: DataFrame) -> F.Column:
+def product_reject_reason() -> F.Column:
     """First failing check of a product record, or null when it passes."""
     return (F.when(F.col("asin").isNull(), "asin")
             .when(F.col("title").isNull(), "title")
@@ -34,7 +34,7 @@ def product_reject_reason(df: DataFrame) -> F.Column:
             .when(null_or_nan("price"), "price"))
 
 
-def review_reject_reason(df: DataFrame) -> F.Column:
+def review_reject_reason() -> F.Column:
     """First failing check of a review record, or null when it passes."""
     reason = None
     for c in REVIEW_REQUIRED:
@@ -45,7 +45,7 @@ def review_reject_reason(df: DataFrame) -> F.Column:
 
 def stage_products(feed: DataFrame) -> DataFrame:
     """Clean product records into staging rows (copies kept)."""
-    ok = feed.where(product_reject_reason(feed).isNull())
+    ok = feed.where(product_reject_reason().isNull())
     return ok.select(
         "dump_date", "asin",
         scrub_nul("title").alias("title"),
@@ -62,7 +62,7 @@ def stage_products(feed: DataFrame) -> DataFrame:
 
 def stage_reviews(feed: DataFrame) -> DataFrame:
     """Clean review records into staging rows (copies kept)."""
-    ok = feed.where(review_reject_reason(feed).isNull())
+    ok = feed.where(review_reject_reason().isNull())
     return ok.select(
         "dump_date",
         F.col("reviewerid").alias("reviewer_id"),
@@ -110,12 +110,12 @@ def stage_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_product_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "product_feed")
-    return validate_feed(feed, product_reject_reason(feed))
+    return validate_feed(feed, product_reject_reason())
 
 
 def validate_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "review_feed")
-    return validate_feed(feed, review_reject_reason(feed))
+    return validate_feed(feed, review_reject_reason())
 
 
 def check_dimension_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_review_time_is_utc_and_date_key(spark):
 def test_validate_counts_first_failing_check(spark):
     rows = [product(asin=None, title=None), product(title=None, categories=None), product(price=float("nan"))]
     feed = spark.createDataFrame(rows, PRODUCT_FEED)
-    got = {(r["reason"], r["rows"]) for r in staging.validate_feed(feed, staging.product_reject_reason(feed)).collect()}
+    got = {(r["reason"], r["rows"]) for r in staging.validate_feed(feed, staging.product_reject_reason()).collect()}
     assert got == {("asin", 1), ("title", 1), ("price", 1)}
 
 
