@@ -170,3 +170,24 @@ def test_literal_parser_ships_without_the_package(tmp_path):
                          timeout=120)
     assert out.returncode == 0, out.stderr.decode()
     assert json.loads(out.stdout.decode().strip()) == {"a": "café"}
+
+
+def test_gzip_dumps_stage_like_the_line_table(spark, sf001, tmp_path):
+    import gzip
+    from ridgeline.sources.dumps import read_dump_files
+    table = spark.read.parquet(f"{sf001}/dump_lines.parquet")
+    by_file = {}
+    for r in table.select("file_name", "line_no", "line").collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        with gzip.open(tmp_path / name, "wb") as f:
+            for _, line in sorted(rows):
+                f.write(line.encode("utf-8") + b"\n")
+    from_files = read_dump_files(spark, str(tmp_path))
+    assert from_files.count() == table.count()
+    for kind in ["products", "reviews"]:
+        a = dumps.ingest_dump(from_files, kind)
+        b = dumps.ingest_dump(table, kind)
+        cols = [c for c in a.columns]
+        assert a.count() == b.count() > 0
+        assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
