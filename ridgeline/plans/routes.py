@@ -46,23 +46,36 @@ def _with_pair_points(pairs: DataFrame, points: DataFrame, start: str, end: str)
             .drop("__sid", "__eid"))
 
 
-def route_report(rides: DataFrame, stations: DataFrame) -> DataFrame:
-    """Ride count and total geodesic km per ordered (start, end) station pair.
+def route_counts(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rides per ordered (start, end) pair of resolvable stations, with both points.
 
-    Rides whose start or end station is null or has no usable point are left
-    out of both totals; round trips count with distance 0. Rides are counted
-    per pair first (map-side partial aggregation absorbs hot stations), then
-    each pair is measured once.
+    Rides are counted per pair first (map-side partial aggregation absorbs a
+    hot station); only then are the pairs joined to the broadcast station
+    points, which drops pairs with a null or unknown station.
     """
     pairs = (rides.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
              .groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("num_of_rides")))
-    measured = with_geodesic_km(_with_pair_points(pairs, _points(stations), "start_station_id", "end_station_id"),
-                                "lat1", "lon1", "lat2", "lon2")
+    return _with_pair_points(pairs, _points(stations), "start_station_id", "end_station_id")
+
+
+def measure_routes(counted: DataFrame) -> DataFrame:
+    """Report rows from counted pairs: one geodesic per pair, times its rides."""
+    measured = with_geodesic_km(counted, "lat1", "lon1", "lat2", "lon2")
     return measured.select(
         "start_station_id", F.col("end_station_id").alias("stop_station_id"), "num_of_rides",
         (F.col("num_of_rides") * F.col("distance_km")).alias("total_distance"))
 
 
+def route_report(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """Ride count and total geodesic km per ordered (start, end) station pair.
+
+    Rides whose start or end station is null or has no usable point are left
+    out of both totals; round trips count with distance 0. Each pair is
+    measured once, whatever its number of rides.
+    """
+    return measure_routes(route_counts(rides, stations))
+
+
 def route_lines(report: DataFrame) -> DataFrame:
     """The report as text lines ``start,stop,rides,km`` (no header)."""
     return report.select(F.concat_ws(",", "start_station_id", "stop_station_id", "num_of_rides",
@@ -276,7 +289,10 @@ def station_distance_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_routes(route_report(_rides(spark, data_dir), _stations(spark, data_dir)))
+    """The ten busiest pairs; only those ten are measured."""
+    counted = route_counts(_rides(spark, data_dir), _stations(spark, data_dir))
+    order = [F.desc("num_of_rides"), F.asc("start_station_id"), F.asc("end_station_id")]
+    return top_routes(measure_routes(counted.orderBy(*order).limit(10)))
 
 
 def station_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +328,9 @@ def approx_busiest_stations_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def station_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return station_rank(route_report(_rides(spark, data_dir), _stations(spark, data_dir)))
+    """PageRank over the pairs of the route report; ride counts suffice, no distances."""
+    counted = route_counts(_rides(spark, data_dir), _stations(spark, data_dir))
+    return station_rank(counted.withColumnRenamed("end_station_id", "stop_station_id"))
 
 
 # Expected-result SQL (DuckDB, over tables registered as views under their names) ----
