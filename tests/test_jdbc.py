@@ -32,7 +32,7 @@ def test_trade_stream_into_a_database(spark, tmp_path):
     url = f"jdbc:derby:memory:rl{uuid.uuid4().hex[:8]};create=true"
     rows = [(None, json.dumps({"trade_seq": i, "timestamp": 1768478400000, "price": 1.0, "amount": 2.0,
                                "instrument_name": "BTC-PERPETUAL"}).encode(), "t", 0, i, None, 0) for i in range(4)]
-    rows.append((None, b"{broken", "t", 0, 4, None, 0))
+    rows.append((None, b"{broken", "t", 0, 4, None, 0))   # deliberately broken, made up for the test
     spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
                                 "timestamp timestamp, timestampType int").write.parquet(str(tmp_path / "src" / "a"))
     q = ingest_trade_stream(read_topic_stream(spark, str(tmp_path / "src" / "*")), None, None, str(tmp_path / "ck"),

@@ -73,6 +73,7 @@ def test_literal_lines_parse(line, want):
     assert json.loads(literal_record(line)) == want
 
 
+# Made-up junk lines for the test, deliberately not records.
 @pytest.mark.parametrize("line", [
     "{'asin': 'P1', 'title': 'trunc",           # truncated
     "{'asin': str(1)}",                          # a call: never evaluated

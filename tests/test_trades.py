@@ -24,6 +24,7 @@ def msg(offset, value, partition=0, ts=T0):
 
 
 def test_message_checks(spark):
+    # Made-up messages for the test, several deliberately broken (truncated, not UTF-8, wrong types).
     rows = [
         msg(1, trade(1)), msg(2, None), msg(3, b'{"trade_seq": 1, "trade'), msg(4, b"[1, 2]"), msg(5, b"null"),
         msg(6, b"\xff\xfe{}"), msg(7, trade(2, inst="")), msg(8, trade("3")), msg(9, b"{}"),
@@ -87,6 +88,7 @@ def test_poll_overlap_and_explode(spark):
 def test_stream_ingest_survives_restart_exactly_once(spark, tmp_path):
     src = tmp_path / "topic"
     src.mkdir()
+    # Made-up stream for the test: every seventh message is deliberately not JSON.
     rows = [msg(i, trade(i) if i % 7 else b"oops") for i in range(90)]
     parts = [rows[:40], rows[40:70], rows[70:]]
 
