@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import byte_bpe, decontaminate, exact_dedup, language_mixture, quality, token_counts, toxicity
+from ridgeline.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, quality, token_counts, toxicity
 from ridgeline.sources.tables import read_table
 
 
@@ -63,6 +63,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, one row for each document."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
