@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, quality, token_counts, toxicity
+from ridgeline.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, quality, token_counts, toxicity
 from ridgeline.sources.tables import read_table
 
 
@@ -68,6 +68,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the documents outside the held-out fold."""
+    held = held_out("doc_id", 10, 0)
+    return (backoff_lm.score_texts(read_table(spark, data_dir, "documents"), ~held)
+            .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
