@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, quality, token_counts, toxicity
+from ridgeline.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, page_template, quality, token_counts, toxicity
 from ridgeline.sources.tables import read_table
 
 
@@ -75,6 +75,11 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 
 
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return page_template.extract_text(read_table(spark, data_dir, "pages"))
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
