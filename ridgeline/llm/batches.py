@@ -18,6 +18,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15 | 1
+_PIECE = (1 << 22) - 1
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int = 1, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -77,10 +78,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans with A-Z taken as a-z: equal spans have equal hashes wherever they stand."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """64-bit hashes of byte spans with A-Z taken as a-z: equal spans have equal hashes wherever they stand.
+
+    Spans come in the order of their starts and of their ends. They are hashed
+    a few megabytes at a time, since each byte takes several numbers.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        low = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(ends, low + _PIECE, "right")))
+        own = data[low:ends[j - 1]]
+        powers, inverse = _powers(1 << max(22, len(own).bit_length()))
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.multiply(_BYTE_VALUES[own], powers[:len(own)], out=sums[1:])
+        np.cumsum(sums, out=sums)
+        hashes[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * inverse[starts[i:j] - low]
+        i = j
+    return mix(hashes)

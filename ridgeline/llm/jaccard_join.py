@@ -170,7 +170,7 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=16 << 20):
+        for part in slices(batches, limit=8 << 20):
             ids = part.column(0).to_numpy()
             keys, owner = signatures(*shingle_sets(part.column(1), words), percent)
             keys, members, hubs = _stars(keys, ids[owner])
