@@ -14,7 +14,9 @@ into more segments than that leaves at least one segment without a difference
 
 Meeting documents are linked in stars to the smallest id, not all with all, and
 every link is verified on the whole sets. Where a star leaves documents of one
-bucket apart, the pairs across its parts are verified too, so no link is lost.
+bucket apart, they are tried against its best linked member, and then across the
+parts that remain, so no link is lost. Parity bitmaps, whose differing bits never
+outnumber the differences of the sets, keep hopeless pairs out of these joins.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ FEW_DIFFERENCES = 3
 _STEP = 0x9E3779B97F4A7C15
 #: Hash functions that a set with many empty segments is tried under; the last one skips nothing.
 HASHES = 6
+#: 64-bit words of a set's parity bitmap.
+BITMAP_WORDS = 16
 
 
 def shingle_sets(texts: pa.LargeStringArray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,11 +210,38 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return packed.repartition(shards, "shard").mapInArrow(meet, _MEETINGS)
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents whose ids are listed in the column ``id``."""
+    ids = ids.select("id").distinct()
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.select("id", "text").join(ids, "id", "left_semi")
+
+
+def _bitmaps(texts: DataFrame, words: int) -> DataFrame:
+    """(id, size, bits): bit i of a set is the parity of its n-grams that hash to i."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 64 * BITMAP_WORDS
+        for part in slices(batches):
+            sets, first = shingle_sets(part.column(1), words)
+            sizes = np.diff(first)
+            at = np.repeat(np.arange(len(sizes)) * width, sizes) + (sets % np.uint64(width)).astype(np.int64)
+            parity = (np.bincount(at, minlength=len(sizes) * width) & 1).astype(np.uint8)
+            bits = np.packbits(parity).view(np.int64).reshape(len(sizes), BITMAP_WORDS)
+            yield pa.record_batch([part.column(0), pa.array(sizes), pa.array(list(bits), pa.list_(pa.int64()))], names=["id", "size", "bits"])
+
+    return texts.mapInArrow(draw, "id bigint, size bigint, bits array<bigint>")
+
+
+def _may_link(percent: int):
+    """Whether the bitmaps of ``left`` and ``right`` allow the similarity."""
+    differing = sum((F.bit_count(F.col("left.bits")[i].bitwiseXOR(F.col("right.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("left.size") + F.col("right.size"))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared on all their n-grams."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if involved.count() <= MAX_BROADCAST_IDS:
-        involved = F.broadcast(involved)
+    involved = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -218,7 +249,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
             yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.view(np.int64)))],
                                   names=["id", "grams"])
 
-    sets = docs.select("id", "text").join(involved, "id", "left_semi").mapInArrow(sets_of, "id bigint, grams array<bigint>")
+    sets = involved.mapInArrow(sets_of, "id bigint, grams array<bigint>")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -243,21 +274,33 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, id_col: s
     links = materialize(_verified(texts, tried, words, percent), f"{base}/links")
     groups = materialize(connected_components(links), f"{base}/groups")
 
-    # Buckets whose star left members apart: pairs across the parts may still be links.
-    label = groups.select(F.col("node").alias("id"), "component")
-    failed = tried.join(links, ["a", "b"], "left_anti")
-    torn = met.join(failed.select(F.col("a").alias("hub"), F.col("b").alias("member")), ["hub", "member"], "left_semi").select("key").distinct()
-    members = (met.join(torn, "key", "left_semi").select("key", F.explode(F.array("member", "hub")).alias("id")).distinct()
-               .join(label, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part")))
-    members = materialize(members, f"{base}/torn")
-    other = members.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    across = (members.withColumnRenamed("id", "a").join(other, "key").where("a < b and part != part_b")
-              .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    across = materialize(across, f"{base}/across")
-    if across.isEmpty():
+    # Buckets whose star left members apart may still hold links.
+    failed = tried.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("hub"), F.col("b").alias("member"))
+    torn = met.join(failed, ["hub", "member"], "left_semi").select("key").distinct()
+    members = materialize(met.join(torn, "key", "left_semi").select("key", F.explode(F.array("member", "hub")).alias("id")).distinct(),
+                          f"{base}/torn")
+    if members.isEmpty():
         return groups
-    more = materialize(_verified(texts, across, words, percent), f"{base}/more-links")
-    return groups if more.isEmpty() else connected_components(links.union(more))
+    bitmaps = materialize(_bitmaps(_texts_of(texts, members), words), f"{base}/bitmaps")
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    for attempt in ("best-linked", "across"):
+        part = groups.select(F.col("node").alias("id"), "component")
+        placed = (members.join(bitmaps, "id").join(part, "id", "left").join(degree, "id", "left")
+                  .select("key", "id", "size", "bits", F.coalesce("component", "id").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
+        other = placed
+        if attempt == "best-linked":
+            other = placed.groupBy("key").agg(F.max_by(F.struct("id", "size", "bits", "part"), F.struct("links", "id")).alias("best")).select("key", "best.*")
+        left, right = placed.alias("left"), other.alias("right")
+        ordered = F.col("left.id") < F.col("right.id") if attempt == "across" else F.lit(True)
+        apart = (left.join(right, (F.col("left.key") == F.col("right.key")) & (F.col("left.part") != F.col("right.part")) & ordered & _may_link(percent))
+                 .select(F.least("left.id", "right.id").alias("a"), F.greatest("left.id", "right.id").alias("b")).distinct()
+                 .join(tried, ["a", "b"], "left_anti"))
+        apart = materialize(apart, f"{base}/{attempt}")
+        more = materialize(_verified(texts, apart, words, percent), f"{base}/{attempt}-links")
+        if not more.isEmpty():
+            links, tried = links.union(more), tried.union(apart)
+            groups = materialize(connected_components(links), f"{base}/{attempt}-groups")
+    return groups
 
 
 def count_shingles(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
