@@ -13,9 +13,9 @@ FIRST_START = dt.date(1900, 1, 1)    # start_date of a key's first version
 
 
 def epoch_seconds_to_ntz(c: Column | str) -> Column:
-    """Epoch seconds to a timestamp without zone holding the UTC wall time."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("SECOND", col.cast("bigint"), F.expr(EPOCH_NTZ))
+    """Epoch seconds to a timestamp without zone holding the UTC wall time; null outside the years 1 to 9999."""
+    col = (F.col(c) if isinstance(c, str) else c).cast("bigint")
+    return F.timestamp_add("SECOND", F.when(col.between(-62_135_596_800, 253_402_300_799), col), F.expr(EPOCH_NTZ))
 
 
 def date_key(c: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Decoding and checking trade messages.
 
 A trade message value is UTF-8 JSON text of one object. It can be stored
-when ``trade_seq`` and ``timestamp`` (epoch milliseconds) are integers,
+when ``trade_seq`` and ``timestamp`` (epoch milliseconds, years 1 to 9999) are integers,
 ``price`` and ``amount`` are numbers and ``instrument_name`` is a non-empty
 string. Everything is parsed once into Spark's VARIANT type; field checks
 look at the JSON type of each value, so ``"12"`` (a string) is not an
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.functions.json import parse_whole_json
+
 TRADE_COLUMNS = ["trade_seq", "trade_id", "trade_time", "instrument_name", "price", "amount", "direction",
                  "mark_price", "index_price"]
 
@@ -48,13 +50,18 @@ def typed_string(v: Column, field: str) -> Column:
     return F.when(is_string(v, field), F.try_variant_get(v, f"$.{field}", "string"))
 
 
+def in_calendar(v: Column) -> Column:
+    """Whether the trade's time lies in the years 1 to 9999."""
+    return typed_int(v, "timestamp").between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def trade_fields(v: Column) -> list[Column]:
     """Typed trade columns from a parsed trade object (null where absent,
     null or of another JSON type)."""
     return [
         typed_int(v, "trade_seq").alias("trade_seq"),
         typed_string(v, "trade_id").alias("trade_id"),
-        F.timestamp_millis(typed_int(v, "timestamp")).alias("trade_time"),
+        F.timestamp_millis(F.when(in_calendar(v), typed_int(v, "timestamp"))).alias("trade_time"),
         typed_string(v, "instrument_name").alias("instrument_name"),
         typed_double(v, "price").alias("price"),
         typed_double(v, "amount").alias("amount"),
@@ -74,9 +81,9 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     ``not_json`` or ``bad_fields``)."""
     raw = F.col(value).cast("string")
     d = messages.withColumn("text", F.when(F.is_valid_utf8(raw), raw))
-    d = d.withColumn("v", F.try_parse_json("text"))
+    d = d.withColumn("v", parse_whole_json("text"))
     v = F.col("v")
-    fields_ok = (is_integer(v, "trade_seq") & is_integer(v, "timestamp") & is_number(v, "price")
+    fields_ok = (is_integer(v, "trade_seq") & is_integer(v, "timestamp") & in_calendar(v) & is_number(v, "price")
                  & is_number(v, "amount") & is_string(v, "instrument_name")
                  & (F.length(F.try_variant_get(v, "$.instrument_name", "string")) > 0))
     reason = (F.when(F.col(value).isNull(), "null_value")

@@ -99,6 +99,8 @@ def _pagerank_iterations(spark, ext, nodes, n, small, damping, tol, max_iteratio
         delta = ranks.where(F.col("src").isNotNull()).agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iterations} iterations")
     return ranks.where(F.col("src").isNotNull()).select(F.col("src").alias("node"), "rank")
 
 
@@ -150,6 +152,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", nodes: Da
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     # At convergence each component is a star around its minimum.
     labels = (both_ways(e).groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
               .select(F.col("u").alias("node"), "component"))

@@ -42,7 +42,7 @@ def ride_features(rides: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def ride_duration_model(rides: DataFrame, stations: DataFrame, holdout_days: int = HOLDOUT_DAYS,
-                        max_iter: int = 30, seed: int = 7) -> DataFrame:
+                        max_iter: int = 300, seed: int = 7) -> DataFrame:
     """Predicted duration (seconds) for every resolvable ride with a duration.
 
     Rides of the last ``holdout_days`` days form the ``test`` split; the
@@ -78,7 +78,7 @@ def _text_pipeline(num_features: int = 1 << 15) -> list:
 
 
 def review_rating_model(staged: DataFrame, scored_dumps: int = 2, reg: float = 0.01,
-                        max_iter: int = 30) -> DataFrame:
+                        max_iter: int = 300) -> DataFrame:
     """Predicted star rating of each review first sent in the last ``scored_dumps`` dumps.
 
     Training rows are the distinct (text, summary, rating) of earlier dumps;
@@ -91,7 +91,7 @@ def review_rating_model(staged: DataFrame, scored_dumps: int = 2, reg: float = 0
              .select(F.coalesce("review_text", F.lit("")).alias("review_text"),
                      F.coalesce("summary", F.lit("")).alias("summary"), "review_rating").distinct()
              .withColumn("label", F.col("review_rating") - 1))
-    # 30 L-BFGS iterations reach the accuracy of 100 on these texts in half the time.
+    # Training ends when the loss settles; the limit is far above what that takes.
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter,
                             regParam=reg, elasticNetParam=0.0)
     model = Pipeline(stages=[*_text_pipeline(), lr]).fit(train)

@@ -122,14 +122,14 @@ def check_dimension_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_dimension_keys(stage_product_feed_job(spark, data_dir), stage_review_feed_job(spark, data_dir))
 
 
-def approx_reviewers_per_product(staged_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_reviewers_per_product(staged_reviews: DataFrame, log_size: int = 14) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewers per product over all dumps.
 
     Sketches merge map-side, so a product with a large share of all reviews
     costs no more than any other.
     """
     return staged_reviews.groupBy("asin").agg(
-        F.approx_count_distinct("reviewer_id", rsd).cast("double").alias("approx_reviewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", log_size)).cast("double").alias("approx_reviewers"))
 
 
 def approx_reviewers_per_product_job(spark: SparkSession, data_dir: str) -> DataFrame:

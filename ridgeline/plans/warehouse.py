@@ -438,14 +438,6 @@ def append_review_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_review_facts(spark, read_table(spark, data_dir, "review_feed"))
 
 
-def build_price_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_price_buckets(spark)
-
-
-def build_dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_dim_date(spark)
-
-
 def check_version_continuity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = version_continuity(load_dim_product_job(spark, data_dir), "asin", "dim_product")
     r = version_continuity(load_dim_reviewer_job(spark, data_dir), "reviewer_id", "dim_reviewer")

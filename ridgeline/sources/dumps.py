@@ -27,6 +27,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 from pyspark import cloudpickle
 
+from ridgeline.functions.json import parse_whole_json
 from ridgeline.functions.trades import is_object
 from ridgeline.operators.joins import bounded_broadcast
 
@@ -67,7 +68,9 @@ def literal_record(line: str | None) -> str | None:
     if not isinstance(obj, dict):
         return None
     try:
-        return json.dumps(obj, ensure_ascii=False, allow_nan=False)
+        text = json.dumps(obj, ensure_ascii=False, allow_nan=False)
+        # Python 2 wrote characters beyond U+FFFF as two escapes; a lone half becomes U+FFFD.
+        return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
     except (TypeError, ValueError):
         return None
 
@@ -89,7 +92,7 @@ def parse_dump_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     receives only the other lines' text (nulls for the rest), in Arrow
     batches.
     """
-    v = F.try_parse_json(F.col(line))
+    v = parse_whole_json(line)
     jvm_ok = F.coalesce(is_object(v), F.lit(False))
     d = lines.withColumn("__v", v).withColumn("__jvm", jvm_ok)
     py = literal_record_udf(F.when(~F.col("__jvm"), F.col(line)))

@@ -18,6 +18,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _status(spark: SparkSession, path: str):
+    """File system and path object for any store that Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, target = _status(spark, path)
+    return store.exists(target)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file name pattern) to stream a table from, be it a folder of part files or a single file."""
+    path = table_path(data_dir, name)
+    store, target = _status(spark, path)
+    return (path, None) if store.getFileStatus(target).isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def materialize(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write ``df`` to Parquet at ``path`` and read it back.
 
