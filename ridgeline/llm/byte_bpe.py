@@ -23,7 +23,7 @@ from ridgeline.llm.batches import slices
 #: Pre-token pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PRE_TOKENS = 700_000
+CACHED_PRE_TOKENS = 400_000
 
 #: One printable character for each byte; none of them is a space to sentencepiece.
 BYTE_CHARS = [chr(0x4E00 + b) for b in range(256)]

@@ -26,7 +26,7 @@ _SOLID = "[!-~À-ÖØ-öø-ÿ]"
 _CUT = rf"(?=[ \n]{_SOLID})"
 _PARTS = re.compile(rf"[ \n]?{_SOLID}+{_CUT}|.+?(?<={_SOLID}){_CUT}|.+", re.DOTALL)
 
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 500_000
 BATCH_BYTES = 1 << 18
 
 
