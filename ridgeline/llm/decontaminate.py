@@ -18,6 +18,8 @@ from ridgeline.session import scratch_path
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7))
 #: Benchmark windows are sent to every executor up to this many; beyond it the join shuffles hashes.
 MAX_BROADCAST_WINDOWS = 2_000_000
+#: The same for alignments of documents and items, three numbers each.
+MAX_BROADCAST_ALIGNMENTS = 1_000_000
 
 
 def words(text):
@@ -64,12 +66,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     (_windows(texts, "id", "words", "at").join(seeds, "seed")
      .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().write.parquet(alignments))
 
-    aligned = docs.sparkSession.read.parquet(alignments).join(items, "item")
+    aligned = docs.sparkSession.read.parquet(alignments)
+    if aligned.count() <= MAX_BROADCAST_ALIGNMENTS:
+        aligned = F.broadcast(aligned)
     shift, tokens = F.col("shift"), F.col("words")
     equal = F.transform("item_words", lambda w, i: F.coalesce(
         (F.get(tokens, F.greatest(i + shift, F.lit(0))) == w) & (i + shift >= 0), F.lit(False)).cast("int"))
     length = F.least(F.size("item_words"), F.lit(min_words))
-    compared = texts.join(aligned, "id").select("id", "item", "shift", equal.alias("equal"), length.alias("compared"))
+    compared = texts.join(aligned, "id").join(items, "item").select("id", "item", "shift", equal.alias("equal"), length.alias("compared"))
     stretches = F.transform(F.sequence(F.lit(1), F.size("equal") - F.col("compared") + 1), lambda s: F.struct(
         F.aggregate(F.slice("equal", s, F.col("compared")), F.lit(0), lambda a, x: a + x).alias("matched"),
         (-(s - 1 + F.col("shift"))).alias("back")))
