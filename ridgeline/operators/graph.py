@@ -68,7 +68,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     small = n + 1 <= BROADCAST_ROW_LIMIT
     # Iterations move little data each: size their shuffles by the edge table
     # (about a million edges per partition) and skip adaptive re-planning.
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-edge_rows // 1_000_000)))
+    parts = max(1, -(-edge_rows // 1_000_000))
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}):
         result = _pagerank_iterations(spark, ext, nodes, n, small, damping, tol, max_iterations, checkpoint_every,
                                       base, virtual)
@@ -115,48 +115,39 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", nodes: Da
     orderable node type (strings compare in code-point order). Isolated
     nodes passed in ``nodes`` (column ``node``) label themselves.
     Returns columns ``node`` and ``component``.
+
+    One node may hold most edges. Its minimum comes from an aggregate with
+    partial sums, and the minima are stored before edges are joined to them:
+    Spark then sees their true size, and either copies them to the edges,
+    which stay where they are, or splits the hot node's edges over tasks.
     """
     spark = edges.sparkSession
     base = scratch_path(spark, "components")
-    e = (edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
-         .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+    u, v = F.col("u"), F.col("v")
+    e = (edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where(u.isNotNull() & v.isNotNull() & (u != v))
          .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-    e = materialize(e, f"{base}/e-start")
-
-    def both_ways(x: DataFrame) -> DataFrame:
-        return x.union(x.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-    def large_star(x: DataFrame) -> DataFrame:
-        # Connect every strictly larger neighbour of u to the minimum of u's closed neighbourhood.
-        d = both_ways(x)
-        m = d.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        return (d.where(F.col("v") > F.col("u")).join(m, "u")
-                .select(F.col("v").alias("u"), F.col("m").alias("v")))
-
-    def small_star(x: DataFrame) -> DataFrame:
-        # Orient every edge from larger to smaller end; connect u and its smaller
-        # neighbours to the minimum of that set.
-        d = x.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        m = d.groupBy("u").agg(F.min("v").alias("m"))
-        j = d.join(m, "u")
-        return (j.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-                .union(j.select("u", F.col("m").alias("v")).distinct()))
-
-    def norm(x: DataFrame) -> DataFrame:
-        return (x.where(F.col("u") != F.col("v"))
-                .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    e = materialize(e, f"{base}/edges")
 
+    # Every edge runs from its smaller end u to its larger end v.
     for i in range(max_rounds):
-        nxt = materialize(norm(small_star(norm(large_star(e)))), f"{base}/e-{i}")
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count())
-        e = nxt
-        if changed == 0:
+        # Large star: larger neighbours of u move to the smallest node around u.
+        around = e.select("u", "v").union(e.select(v, u)).groupBy("u").agg(F.min("v").alias("least"))
+        around = materialize(around, f"{base}/around-{i}")
+        moved = e.select("u", "v").join(around, "u").select(
+            F.least("u", "least").alias("u"), "v", (F.col("least") < u).alias("moved"))
+        # Small star: v and its smaller neighbours move to the smallest of them.
+        below = materialize(moved.groupBy("v").agg(F.min("u").alias("least")), f"{base}/below-{i}")
+        moved = moved.join(below, "v").select(
+            F.col("least").alias("u"), F.when(u != F.col("least"), u).otherwise(v).alias("v"),
+            (F.col("moved") | (u != F.col("least"))).alias("moved"))
+        e = materialize(moved.groupBy("u", "v").agg(F.max("moved").alias("moved")), f"{base}/edges-{i}")
+        if e.where("moved").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    # At convergence each component is a star around its minimum.
-    labels = (both_ways(e).groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
-              .select(F.col("u").alias("node"), "component"))
+    # Now each component is a star around its smallest node.
+    labels = (e.select(v.alias("node"), u.alias("component"))
+              .union(e.select(u.alias("node"), u.alias("component")).distinct()))
     if nodes is not None:
         labels = (nodes.select("node").distinct().join(labels, "node", "left")
                   .select("node", F.coalesce("component", "node").alias("component")))

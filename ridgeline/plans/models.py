@@ -19,8 +19,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans.routes import ride_distances, utc_hour
+from ridgeline.plans.routes import pair_distances, utc_hour
 from ridgeline.plans.staging import stage_reviews
+from ridgeline.session import scratch_path
 from ridgeline.sources.tables import read_table
 
 HOLDOUT_DAYS = 14
@@ -28,11 +29,10 @@ HOLDOUT_DAYS = 14
 
 def ride_features(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """Resolvable rides with a positive duration, with model features."""
-    dist = ride_distances(rides.where(F.col("duration") > 0), stations)
-    r = rides.where(F.col("duration") > 0).select("rental_id", "start_station_id", "end_station_id", "start_date",
-                                                   "duration")
-    j = r.join(dist, ["rental_id", "start_station_id", "end_station_id"]).dropDuplicates(
-        ["rental_id", "start_station_id", "end_station_id", "start_date", "duration"])
+    timed = rides.where(F.col("duration") > 0)
+    pair = ["start_station_id", "end_station_id"]
+    r = timed.select("rental_id", *pair, "start_date", "duration").dropDuplicates()
+    j = r.join(pair_distances(timed, stations, scratch_path(rides.sparkSession, "pair-distances")), pair)
     return j.select(
         "rental_id", "start_station_id", "end_station_id", "start_date", F.col("duration").cast("double").alias("duration"),
         "distance_km", utc_hour("start_date").cast("double").alias("hour"),

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline.operators.graph import connected_components, pagerank
 
@@ -63,3 +64,17 @@ def test_components_match_union_find(spark):
     got = {r["node"]: r["component"] for r in connected_components(df, nodes=node_df).collect()}
     want = union_find(nodes, edges)
     assert got == {v: min(u for u in nodes if want[u] == want[v]) for v in nodes}
+
+
+def test_one_node_with_most_edges_keeps_its_edges_spread(spark):
+    """A hub with 20,000 neighbours, a ring beside it and repeated, null and self edges."""
+    hub = spark.range(1, 20_001, numPartitions=8).selectExpr("20001 as a", "id as b")
+    rest = spark.createDataFrame([(30_000, 30_001), (30_001, 30_002), (30_002, 30_000), (30_001, 30_000),
+                                  (5, 5), (None, 7), (40_000, 40_000)], "a bigint, b bigint")
+    labels = connected_components(hub.union(rest))
+    got = {(r["component"], r["n"]) for r in labels.groupBy("component").agg(F.count("*").alias("n")).collect()}
+    assert got == {(1, 20_001), (30_000, 3)}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
