@@ -6,10 +6,14 @@ Layout under ``warehouse_dir``::
     dim_reviewer/run_date=<d>/     one validated snapshot per run
     fact_product_reviews/load_date=<d>/   one partition per load
     dim_date/, dim_price_bucket/   created once
-
-A run for date ``d`` reads the latest snapshots *before* ``d``, so running
-the same date again recomputes and overwrites only its own partitions: a
-retry after a failure is harmless. New snapshots are computed and checked
+    published/<d>                  empty marker, created when all tables of a run are stored
+
+:func:`read_current` gives the tables of the latest marked run, so a run that
+stops midway leaves its readers with the tables of the run before. A run for
+date ``d`` builds on the latest marked run *before* ``d``, so running the same
+date again recomputes and overwrites only its own partitions: a retry after a
+failure is harmless. Running a marked date again replaces partitions in place;
+do that while nobody reads that date. New snapshots are computed and checked
 in the checkpoint folder first and copied into the warehouse only after
 the (key, end_date) check passes.
 """
@@ -25,21 +29,29 @@ from ridgeline.functions.dates import date_lit
 from ridgeline.plans import warehouse as W
 from ridgeline.plans.staging import stage_products, stage_reviews
 from ridgeline.session import scratch_path
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import create_marker, file_names, read_table
+
+
+def published_dates(spark: SparkSession, warehouse_dir: str) -> list[dt.date]:
+    """Dates of the finished runs, in order."""
+    return [dt.date.fromisoformat(name) for name in file_names(spark, f"{warehouse_dir}/published")]
+
+
+def _snapshot(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("run_date") == date_lit(run_date)).drop("run_date")
 
 
-def _latest_before(spark: SparkSession, path: str, run_date: dt.date, empty: DataFrame) -> DataFrame:
-    try:
-        snaps = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return empty
-    prior = snaps.where(F.col("run_date") < date_lit(run_date))
-    last = prior.agg(F.max("run_date")).first()[0]
-    if last is None:
-        return empty
-    return prior.where(F.col("run_date") == date_lit(last)).drop("run_date")
+def read_current(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
+    """A stored table (``dim_product``, ``fact_product_reviews``, ...) as of the latest finished run."""
+    path = f"{warehouse_dir}/{table}"
+    if table in ("dim_date", "dim_price_bucket"):
+        return spark.read.parquet(path)
+    dates = published_dates(spark, warehouse_dir)
+    if not dates:
+        raise ValueError(f"no finished run in {warehouse_dir}")
+    if table == "fact_product_reviews":
+        return spark.read.parquet(path).where(F.col("load_date").isin(dates)).drop("load_date")
+    return _snapshot(spark, path, dates[-1])
 
 
 def _publish(df: DataFrame, path: str, run_date: dt.date) -> None:
@@ -63,12 +75,13 @@ def refresh_warehouse(spark: SparkSession, product_feed: DataFrame, review_feed:
     products = stage_products(product_feed.where(day))
     reviews = stage_reviews(review_feed.where(day)).persist()
 
-    dim_p = _latest_before(spark, f"{warehouse_dir}/dim_product", run_date, W.empty_dim_product(spark))
+    before = [d for d in published_dates(spark, warehouse_dir) if d < run_date]
+    dim_p = _snapshot(spark, f"{warehouse_dir}/dim_product", before[-1]) if before else W.empty_dim_product(spark)
     load_p = W.product_load_rows(products, spark.read.parquet(f"{warehouse_dir}/dim_price_bucket"))
     new_p = W.load_dimension(dim_p, load_p, "asin", W.PRODUCT_TRACKED, run_date, f"{work}/dim_product",
                              W.DIM_PRODUCT_COLUMNS)
 
-    dim_r = _latest_before(spark, f"{warehouse_dir}/dim_reviewer", run_date, W.empty_dim_reviewer(spark))
+    dim_r = _snapshot(spark, f"{warehouse_dir}/dim_reviewer", before[-1]) if before else W.empty_dim_reviewer(spark)
     new_r = W.load_dimension(dim_r, W.reviewer_load_rows(reviews), "reviewer_id", W.REVIEWER_TRACKED, run_date,
                              f"{work}/dim_reviewer", W.DIM_REVIEWER_COLUMNS)
 
@@ -76,30 +89,50 @@ def refresh_warehouse(spark: SparkSession, product_feed: DataFrame, review_feed:
     _publish(new_p, f"{warehouse_dir}/dim_product", run_date)
     _publish(new_r, f"{warehouse_dir}/dim_reviewer", run_date)
     W.append_review_facts(spark, reviews, run_date, f"{warehouse_dir}/fact_product_reviews", f"{work}/facts")
+    create_marker(spark, f"{warehouse_dir}/published/{run_date.isoformat()}")
     reviews.unpersist()
 
 
 def warehouse_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Rows and keys of the latest dimension snapshots and of the fact table."""
-    def latest(name: str, key: str) -> DataFrame:
-        t = spark.read.parquet(f"{warehouse_dir}/{name}")
-        last = t.agg(F.max("run_date")).first()[0]
-        return t.where(F.col("run_date") == date_lit(last)).agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(key).alias("keys"))
-    facts = spark.read.parquet(f"{warehouse_dir}/fact_product_reviews").agg(
-        F.lit("fact_product_reviews").alias("table_name"), F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("product_review_id").alias("keys"))
-    return latest("dim_product", "asin").union(latest("dim_reviewer", "reviewer_id")).union(facts)
-
-
-def refresh_warehouse_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay every dump date through the daily refresh and summarise the result."""
-    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    """Rows and keys of the current dimensions and of the fact table."""
+    def summary(name: str, key: str) -> DataFrame:
+        return read_current(spark, warehouse_dir, name).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys"))
+    return (summary("dim_product", "asin").union(summary("dim_reviewer", "reviewer_id"))
+            .union(summary("fact_product_reviews", "product_review_id")))
+
+
+def warehouse_reports(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Row counts of the stored tables: facts by rating, product versions by price band and by category."""
+    facts = read_current(spark, warehouse_dir, "fact_product_reviews")
+    products = read_current(spark, warehouse_dir, "dim_product")
+    bands = W.products_per_price_bucket(products, read_current(spark, warehouse_dir, "dim_price_bucket"))
+    no_label, no_rating = F.lit(None).cast("string"), F.lit(None).cast("double")
+    ratings = W.rating_histogram(facts).select(
+        F.lit("ratings").alias("report"), no_label.alias("label"), "review_rating", F.col("review_cnt").alias("count"))
+    return (ratings.union(bands.select(F.lit("price_buckets"), "price_bucket", no_rating, "product_cnt"))
+            .union(products.groupBy("category").count().select(F.lit("categories"), "category", no_rating, "count")))
+
+
+def load_all_dumps(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Run the daily refresh for every dump date of both feeds, in order."""
     products = read_table(spark, data_dir, "product_feed")
     reviews = read_table(spark, data_dir, "review_feed")
     create_warehouse(spark, warehouse_dir)
     dates = sorted({r[0] for r in products.select("dump_date").union(reviews.select("dump_date")).distinct().collect()})
     for d in dates:
         refresh_warehouse(spark, products, reviews, warehouse_dir, d)
+
+
+def refresh_warehouse_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replay every dump date through the daily refresh and summarise the result."""
+    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    load_all_dumps(spark, data_dir, warehouse_dir)
     return warehouse_summary(spark, warehouse_dir)
+
+
+def warehouse_reports_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the stored warehouse from all dumps and run its standing reports on it."""
+    warehouse_dir = warehouse_dir or scratch_path(spark, "warehouse")
+    load_all_dumps(spark, data_dir, warehouse_dir)
+    return warehouse_reports(spark, warehouse_dir)

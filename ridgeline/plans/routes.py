@@ -206,6 +206,30 @@ def bike_usage(rides: DataFrame) -> DataFrame:
         F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start"))
 
 
+def bike_relocations(rides: DataFrame) -> DataFrame:
+    """Hires that start at another station than the bike's previous hire ended, so someone moved the bike.
+
+    Copies of a hire count once: the first by start date, bike, stations and end
+    date, nulls last. A hire without the station in question is not compared.
+    """
+    fields = ["start_date", "bike_id", "start_station_id", "end_station_id", "end_date"]
+    order = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))])
+    hires = rides.groupBy("rental_id").agg(F.min(order).alias("hire")).select("rental_id", *[f"hire.{f}" for f in fields])
+    w = Window.partitionBy("bike_id").orderBy("start_date", "rental_id")
+    moves = hires.where(F.col("bike_id").isNotNull()).select(
+        "rental_id", "bike_id", F.lag("end_station_id").over(w).alias("from_station_id"),
+        F.col("start_station_id").alias("to_station_id"), F.lag("end_date").over(w).alias("left_at"),
+        F.col("start_date").alias("found_at"))
+    return moves.where(F.col("from_station_id") != F.col("to_station_id"))
+
+
+def station_pair_usage_by_hour(rides: DataFrame) -> DataFrame:
+    """Rides per ordered station pair and UTC hour of the day."""
+    return (rides.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+            .groupBy("start_station_id", "end_station_id", utc_hour("start_date").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("rides")))
+
+
 def route_speed(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """Average km/h per route pair over rides with a positive duration."""
     timed = F.col("duration").isNotNull() & (F.col("duration") > 0)
@@ -315,6 +339,20 @@ def bike_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_usage(_rides(spark, data_dir))
 
 
+def bike_relocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bike_relocations(_rides(spark, data_dir))
+
+
+def station_pair_usage_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_pair_usage_by_hour(_rides(spark, data_dir))
+
+
+def station_pair_distance_table_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store the distances of all ridden station pairs at ``table_path`` for other jobs, and return them."""
+    return pair_distances(_rides(spark, data_dir), _stations(spark, data_dir),
+                          table_path or scratch_path(spark, "station-pair-distances"))
+
+
 def route_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_speed(_rides(spark, data_dir), _stations(spark, data_dir))
 

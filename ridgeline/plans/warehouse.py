@@ -260,6 +260,21 @@ def all_fact_rows(staged: DataFrame) -> DataFrame:
         F.col("dump_date").cast("timestamp_ntz").alias("ins_ts"))
 
 
+def review_content(df: DataFrame) -> F.Column:
+    """Digest of a review's votes and texts, so that no shuffle carries the texts; null and empty text differ."""
+    if "content" in df.columns:
+        return F.col("content")
+    return F.sha2(F.to_json(F.struct("helpful", "review_text", "summary")), 256).alias("content")
+
+
+def report_fact_rows(staged: DataFrame) -> DataFrame:
+    """The rows of :func:`all_fact_rows` for reports, with a digest in place of the texts."""
+    rows = staged.select("dump_date", "reviewer_id", "asin", "review_rating", "review_time",
+                         review_content(staged)).distinct()
+    return rows.select("reviewer_id", "asin", "review_rating", "content", date_key("review_time").alias("review_date_id"),
+                       F.col("review_time").alias("raw_review_time"), F.col("dump_date").cast("timestamp_ntz").alias("ins_ts"))
+
+
 def replay_review_facts(spark: SparkSession, review_feed: DataFrame, fact_dir: str | None = None,
                         incremental: bool = False) -> DataFrame:
     """Build the fact table from every dump of ``review_feed``.
@@ -325,8 +340,7 @@ def reviews_per_month(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def distinct_reviews(facts: DataFrame) -> DataFrame:
     """Reviews as distinct content, whatever load appended them."""
-    return facts.select("reviewer_id", "asin", "helpful", "review_text", "summary", "review_rating",
-                        "raw_review_time").distinct()
+    return facts.select("reviewer_id", "asin", "review_rating", "raw_review_time", review_content(facts)).distinct()
 
 
 def product_rating_summary(facts: DataFrame) -> DataFrame:
@@ -343,13 +357,34 @@ def top_reviewers(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def repeated_reviews_across_loads(facts: DataFrame) -> DataFrame:
-    keys = ["reviewer_id", "asin", "helpful", "review_text", "summary", "review_rating", "raw_review_time"]
-    g = facts.groupBy(*keys).agg(F.countDistinct("ins_ts").alias("loads"), F.min("ins_ts").alias("first_load"),
+    g = facts.groupBy("reviewer_id", "asin", "review_rating", "raw_review_time", review_content(facts)).agg(F.countDistinct("ins_ts").alias("loads"), F.min("ins_ts").alias("first_load"),
                                  F.max("ins_ts").alias("last_load"))
     return g.where(F.col("loads") > 1).select("reviewer_id", "asin", "raw_review_time", "review_rating", "loads",
                                               "first_load", "last_load")
 
 
+def reviewer_activity_sessions(facts: DataFrame) -> DataFrame:
+    """Days on which a reviewer wrote two or more different reviews, whatever loads brought them."""
+    days = distinct_reviews(facts).groupBy("reviewer_id", F.to_date("raw_review_time").alias("review_date")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.countDistinct("asin").alias("products"),
+        F.avg("review_rating").alias("avg_rating"))
+    return days.where(F.col("reviews") > 1)
+
+
+def category_rating_report(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Distinct reviews by year and by the category and price band their product had on the day of the review.
+
+    Reviews of products without a version on that day count under null category and band.
+    """
+    versions = dim_product.select(F.col("asin").alias("__asin"), "category", "price_bucket_id", "start_date", "end_date")
+    day = F.to_date("raw_review_time")
+    placed = distinct_reviews(facts).join(
+        versions, (F.col("asin") == F.col("__asin")) & (F.col("start_date") <= day) & (day < F.col("end_date")), "left")
+    return placed.groupBy("category", "price_bucket_id", F.year("raw_review_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.countDistinct("asin").alias("products"),
+        F.countDistinct("reviewer_id").alias("reviewers"), F.avg("review_rating").alias("avg_rating"))
+
+
 def orphan_reviews(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Reviewed products no dimension version describes.
 
@@ -378,7 +413,7 @@ def version_changes(dim: DataFrame, key: str, value: str, old: str, new: str,
 # Jobs over a folder of tables -------------------------------------------------
 
 def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_fact_rows(stage_reviews(read_table(spark, data_dir, "review_feed")))
+    return report_fact_rows(stage_reviews(read_table(spark, data_dir, "review_feed")))
 
 
 def _product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,6 +519,14 @@ def repeated_reviews_across_loads_job(spark: SparkSession, data_dir: str) -> Dat
     return repeated_reviews_across_loads(_fact_rows(spark, data_dir))
 
 
+def reviewer_activity_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewer_activity_sessions(_fact_rows(spark, data_dir))
+
+
+def category_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_rating_report(_fact_rows(spark, data_dir), load_dim_product_job(spark, data_dir))
+
+
 def orphan_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_reviews(_fact_rows(spark, data_dir), _product_versions(spark, data_dir))
 

@@ -29,6 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none if it does not exist."""
+    store, target = _status(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(target)) if store.exists(target) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists; readers see it whole or not at all."""
+    store, target = _status(spark, path)
+    store.createNewFile(target)
+
+
 def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """(folder, file name pattern) to stream a table from, be it a folder of part files or a single file."""
     path = table_path(data_dir, name)
