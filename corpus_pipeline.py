@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, quality
+from ridgeline.llm.batches import labelled_texts
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize, read_table
 
@@ -23,8 +24,8 @@ MIN_QUALITY = 0.3
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the stored labels."""
-    labelled = docs.join(read_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
-    model = quality.train_quality(labelled)
+    labels = read_table(spark, sf_dir, "labels")
+    model = quality.train_quality(labelled_texts(docs, labels, "quality", quality.MAX_TRAINING_ROWS))
     return docs.where(quality.quality_score(F.col("text"), model) >= MIN_QUALITY)
 
 

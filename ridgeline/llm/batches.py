@@ -8,6 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: The separators of words: space and the control characters tab to carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -96,3 +98,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         hashes[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * inverse[starts[i:j] - low]
         i = j
     return mix(hashes)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(text, label) of about ``max_rows`` labelled documents, or of all if there are no more.
+
+    The sample is drawn by a hash of the id from the labels, before they meet
+    the texts. It is therefore small enough to be sent to every executor,
+    however many labels there are, and no text is shuffled.
+    """
+    known = labels.select(F.col(id_col).alias("_id"), label_col).where(F.col("_id").isNotNull() & F.col(label_col).isNotNull())
+    share = min(1.0, max_rows / max(known.count(), 1))
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = docs.select(F.col(id_col).alias("_id"), text_col)
+    return texts.join(F.broadcast(known), "_id").select(text_col, label_col)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, page_template, quality, token_counts, toxicity
+from ridgeline.llm.batches import labelled_texts
 from ridgeline.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside the held-out fold."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held = held_out("doc_id", 5, 0)
-    model = quality.train_quality(docs.join(labels.where(~held), "doc_id"))
+    model = quality.train_quality(labelled_texts(docs, labels.where(~held), "quality", quality.MAX_TRAINING_ROWS))
     return (docs.select("doc_id", held.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
@@ -58,7 +59,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels outside the held-out fold."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held = held_out("doc_id", 3, 1)
-    model = toxicity.train_toxicity(docs.join(labels.where(~held), "doc_id"))
+    model = toxicity.train_toxicity(labelled_texts(docs, labels.where(~held), "toxic", toxicity.MAX_TRAINING_ROWS))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
 
