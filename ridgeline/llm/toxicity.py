@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.batches import slices, span_hashes, text_bytes, word_spans
+from ridgeline.session import scratch_path
+from ridgeline.sources.tables import materialize
 
 #: Texts that lexicons and the classifier are fitted on at most, in expectation; more are thinned by a hash of the text.
 MAX_TRAINING_ROWS = 60_000
@@ -67,44 +69,49 @@ class Lexicon:
         return np.column_stack([sums > 0, sums > 1, density > 0.002, density > 0.01]).astype(np.int8)
 
 
-def learn_lexicon(rows: DataFrame) -> Lexicon:
-    """Entries that stand almost only in toxic texts, counted over all (text, label) rows given.
-
-    No more entries pass than toxic texts hold words on average over ``MIN_SHARE``.
-    """
+def _texts_with(rows: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """(kind, entry, texts): how many texts of ``rows`` hold each entry, for all entries or those in the sorted hashes ``among``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column=0, limit=16 << 20):
             data, offsets = text_bytes(part.column(0))
             starts, ends, first = word_spans(data, offsets)
-            toxic = part.column(1).to_numpy()
             owner = np.repeat(np.arange(part.num_rows), np.diff(first))
             for kind, length in enumerate(BEGINNINGS):
-                hashes = _entries(data, starts, ends, length)
-                order = np.lexsort((owner, hashes))
-                h, o = hashes[order], owner[order]
+                h, o = _entries(data, starts, ends, length), owner
+                if among is not None:
+                    asked = np.isin(h, among)
+                    h, o = h[asked], o[asked]
+                order = np.lexsort((o, h))
+                h, o = h[order], o[order]
                 once = np.ones(len(h), bool)
                 once[1:] = (h[1:] != h[:-1]) | (o[1:] != o[:-1])
-                h, o = h[once], o[once]
-                entries, begin = np.unique(h, return_index=True)
-                if not len(entries):
-                    continue
-                n_toxic = np.add.reduceat(toxic[o].astype(np.int64), begin)
-                n = np.diff(np.append(begin, len(h)))
-                held = n_toxic > 0
-                # Beginnings that no toxic text of the slice holds matter only as evidence against an entry.
-                keep = held | (n > 1)
-                yield pa.record_batch([pa.array(np.full(keep.sum(), kind, np.int32)), pa.array(entries[keep].view(np.int64)),
-                                       pa.array(n_toxic[keep]), pa.array(n[keep].astype(np.int64))],
-                                      names=["kind", "entry", "toxic", "texts"])
-
-    n_toxic = rows.where("label = 1").count()
-    counts = (rows.mapInArrow(count, "kind int, entry bigint, toxic bigint, texts bigint")
-              .groupBy("kind", "entry").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-              .where((F.col("toxic") >= max(3, MIN_SHARE * n_toxic)) & (F.col("toxic") >= MIN_PRECISION * F.col("texts"))))
-    found = counts.select("kind", "entry").toArrow()
-    entries = found.column("entry").to_numpy().view(np.uint64)
+                entries, n = np.unique(h[once], return_counts=True)
+                yield pa.record_batch([pa.array(np.full(len(entries), kind, np.int32)), pa.array(entries.view(np.int64)),
+                                       pa.array(n.astype(np.int64))], names=["kind", "entry", "texts"])
+
+    return rows.mapInArrow(count, "kind int, entry bigint, texts bigint").groupBy("kind", "entry").agg(F.sum("texts").alias("texts"))
+
+
+def learn_lexicon(rows: DataFrame) -> Lexicon:
+    """Entries that stand almost only in toxic texts, counted over all (text, label) rows given.
+
+    Toxic texts name the entries that are frequent enough; these are then
+    counted over all texts, so that every clean text that holds one speaks
+    against it. No more entries pass than toxic texts hold words on average
+    over ``MIN_SHARE``.
+    """
+    toxic = rows.where("label = 1")
+    frequent = _texts_with(toxic).where(F.col("texts") >= max(3, MIN_SHARE * toxic.count())).toArrow()
+    entries = frequent.column("entry").to_numpy().view(np.uint64)
     order = np.argsort(entries)
-    return Lexicon(entries[order], found.column("kind").to_numpy()[order])
+    entries, kinds, n_toxic = entries[order], frequent.column("kind").to_numpy()[order], frequent.column("texts").to_numpy()[order]
+    if not len(entries):
+        return Lexicon(entries, kinds)
+    counted = _texts_with(rows, entries).toArrow()
+    n = np.zeros(len(entries), np.int64)
+    n[np.searchsorted(entries, counted.column("entry").to_numpy().view(np.uint64))] = counted.column("texts").to_numpy()
+    kept = n_toxic >= MIN_PRECISION * n
+    return Lexicon(entries[kept], kinds[kept])
 
 
 @dataclass(frozen=True)
@@ -212,7 +219,8 @@ def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "t
     share = min(1.0, max_rows / max(rows.count(), 1))
     if share < 1:
         rows = rows.where(F.pmod("digest", F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = rows.dropDuplicates(["digest"]).select("text", "label")
+    # Stored once, since it is read several times and each time would shuffle the texts again.
+    rows = materialize(rows.dropDuplicates(["digest"]).select("text", "label"), scratch_path(docs.sparkSession, "toxicity-texts"))
     lexicon = learn_lexicon(rows)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
