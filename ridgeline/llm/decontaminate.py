@@ -16,6 +16,9 @@ from ridgeline.session import scratch_path
 
 #: Word positions that each mask looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7))
+#: Passages of fewer words than this have too few windows for these masks. Theirs see four of five words, each time without another one.
+SHORT_PASSAGE = 8
+SHORT_MASKS = tuple(tuple(k for k in range(5) if k != hidden) for hidden in range(5))
 #: Benchmark windows are sent to every executor up to this many; beyond it the join shuffles hashes.
 MAX_BROADCAST_WINDOWS = 2_000_000
 #: The same for alignments of documents and items, three numbers each.
@@ -27,18 +30,18 @@ def words(text):
     return F.split(F.lower(text.cast("string")), "[^\\p{L}\\p{N}]+")
 
 
-def _windows(rows: DataFrame, key: str, tokens: str, at: str) -> DataFrame:
+def _windows(rows: DataFrame, key: str, tokens: str, at: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """(key, at, seed): for each word, the hash of what every mask sees from there on, if the text is long enough.
 
     Shifted copies of the word hashes are zipped, so that a row holds a whole
     window and the hashing of all windows runs as compiled code.
     """
     hashes = rows.select(key, F.transform(tokens, lambda w: F.xxhash64(w)).alias("_hashes"))
-    size, span = F.size("_hashes"), 1 + max(map(max, MASKS))
+    size, span = F.size("_hashes"), 1 + max(map(max, masks))
     shifted = [F.slice("_hashes", k + 1, F.greatest(size - k, F.lit(0))).alias(f"w{k}") for k in range(span)]
     window = F.col("_window")
-    seeds = F.array(*[F.when(window[f"w{mask[-1]}"].isNotNull(), F.xxhash64(F.lit(m), *[window[f"w{k}"] for k in mask]))
-                      for m, mask in enumerate(MASKS)])
+    seeds = F.array(*[F.when(window[f"w{mask[-1]}"].isNotNull(), F.xxhash64(F.lit((MASKS + SHORT_MASKS).index(mask)), *[window[f"w{k}"] for k in mask]))
+                      for mask in masks])
     return (hashes.select(key, F.posexplode(F.arrays_zip(*shifted)).alias(at, "_window"))
             .select(key, at, F.explode(seeds).alias("seed")).where("seed is not null"))
 
@@ -59,11 +62,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = (benchmark.select(F.col(item_col).alias("item"), item_words.alias("item_words"))
              .where(F.size("item_words") >= len(MASKS[0])).distinct())
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-    seeds = _windows(items, "item", "item_words", "item_at")
+    seeds, masks = _windows(items, "item", "item_words", "item_at", MASKS), MASKS
+    short = items.where(F.least(F.size("item_words"), F.lit(min_words)) < SHORT_PASSAGE)
+    if not short.isEmpty():
+        seeds, masks = seeds.union(_windows(short, "item", "item_words", "item_at", SHORT_MASKS)), MASKS + SHORT_MASKS
     if seeds.count() <= MAX_BROADCAST_WINDOWS:
         seeds = F.broadcast(seeds)
     alignments = scratch_path(docs.sparkSession, "benchmark-alignments")
-    (_windows(texts, "id", "words", "at").join(seeds, "seed")
+    (_windows(texts, "id", "words", "at", masks).join(seeds, "seed")
      .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().write.parquet(alignments))
 
     aligned = docs.sparkSession.read.parquet(alignments)
