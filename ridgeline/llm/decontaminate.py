@@ -79,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     equal = F.transform("item_words", lambda w, i: F.coalesce(
         (F.get(tokens, F.greatest(i + shift, F.lit(0))) == w) & (i + shift >= 0), F.lit(False)).cast("int"))
     length = F.least(F.size("item_words"), F.lit(min_words))
-    compared = texts.join(aligned, "id").join(items, "item").select("id", "item", "shift", equal.alias("equal"), length.alias("compared"))
+    compared = texts.join(aligned.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).join(items, "item").select("id", "item", "shift", equal.alias("equal"), length.alias("compared"))
     stretches = F.transform(F.sequence(F.lit(1), F.size("equal") - F.col("compared") + 1), lambda s: F.struct(
         F.aggregate(F.slice("equal", s, F.col("compared")), F.lit(0), lambda a, x: a + x).alias("matched"),
         (-(s - 1 + F.col("shift"))).alias("back")))
@@ -90,7 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     F.col("top.compared").alias("compared"), (-F.col("top.best.back")).alias("position")))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns kept, whose document holds no benchmark passage."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leaking_id")).distinct()
-    return docs.join(leaks, docs[id_col].eqNullSafe(F.col("_leaking_id")), "left_anti")
+    # Equal texts hold the same passages, whatever their ids: several documents may share an id or have none.
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.col(text_col)))
+    leaks = find_leaks(keyed, benchmark, "_text_key", text_col).select("_text_key").distinct()
+    return keyed.join(leaks, "_text_key", "left_anti").select(*docs.columns)
