@@ -16,9 +16,9 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
 
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PIECE = (1 << 22) - 1
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import backoff_lm, byte_bpe, decontaminate, exact_dedup, jaccard_join, language_mixture, page_template, quality, token_counts, toxicity
+from ridgeline.llm import (backoff_lm, byte_bpe, decontaminate, exact_dedup, fill_in_middle, jaccard_join, language_mixture, page_template, quality, simhash,
+                           token_counts, toxicity, whitening)
 from ridgeline.llm.batches import labelled_texts
 from ridgeline.sources.tables import read_table
 
@@ -84,3 +85,29 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened values of every stored vector along its 32 main components, one row for each."""
+    vectors = whitening.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return vectors.select(F.col("id").alias("vec_id"), *[F.lit(0).cast(t).alias(c) for c, t in (
+            ("component", "int"), ("n", "bigint"), ("deviation", "bigint"), ("whitened", "double"), ("explained", "double"), ("identity_error", "double"))])
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+                    explained[F.col("at")].alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
