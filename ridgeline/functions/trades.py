@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.json import parse_whole_json
+from ridgeline.functions.json import with_whole_json
 
 TRADE_COLUMNS = ["trade_seq", "trade_id", "trade_time", "instrument_name", "price", "amount", "direction",
                  "mark_price", "index_price"]
@@ -81,7 +81,7 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     ``not_json`` or ``bad_fields``)."""
     raw = F.col(value).cast("string")
     d = messages.withColumn("text", F.when(F.is_valid_utf8(raw), raw))
-    d = d.withColumn("v", parse_whole_json("text"))
+    d = with_whole_json(d, "text", "v")
     v = F.col("v")
     fields_ok = (is_integer(v, "trade_seq") & is_integer(v, "timestamp") & in_calendar(v) & is_number(v, "price")
                  & is_number(v, "amount") & is_string(v, "instrument_name")

@@ -27,7 +27,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 from pyspark import cloudpickle
 
-from ridgeline.functions.json import parse_whole_json
+from ridgeline.functions.json import with_whole_json
 from ridgeline.functions.trades import is_object
 from ridgeline.operators.joins import bounded_broadcast
 
@@ -92,9 +92,7 @@ def parse_dump_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     receives only the other lines' text (nulls for the rest), in Arrow
     batches.
     """
-    v = parse_whole_json(line)
-    jvm_ok = F.coalesce(is_object(v), F.lit(False))
-    d = lines.withColumn("__v", v).withColumn("__jvm", jvm_ok)
+    d = with_whole_json(lines, line, "__v").withColumn("__jvm", F.coalesce(is_object(F.col("__v")), F.lit(False)))
     py = literal_record_udf(F.when(~F.col("__jvm"), F.col(line)))
     d = d.withColumn("__py", py)
     record = F.when(F.col("__jvm"), F.to_json("__v")).otherwise(F.col("__py"))
