@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import FIRST_START, OPEN_END, date_lit, midnight_ntz
+from ridgeline.sources.tables import materialize
 
 
 class DuplicateVersionError(ValueError):
@@ -163,3 +164,35 @@ def scd2_backfill(loads: DataFrame, key: str, tracked: Sequence[str], load_date:
         return dim
     change = F.when(F.col("__first"), "new").when(F.col("__diff"), "changed").otherwise("unchanged")
     return dim, marked.select(F.col(load_date), key, change.alias("change"))
+
+
+def scd2_replace_load(dim: DataFrame, seen: DataFrame, load: DataFrame, key: str, tracked: Sequence[str],
+                      load_date: dt.date | str, path: str) -> DataFrame:
+    """The dimension as it would be if ``load`` were the load of ``load_date``, with later loads already merged.
+
+    Serves loads that arrive late, corrected loads and, with an empty ``load``,
+    loads to withdraw. ``seen`` has one row (key, ``load_date``) for every load
+    row so far. Together with the versions it tells what each load held, since
+    versions only record changes: a key that was loaded again unchanged after
+    ``load_date`` must return to its old values on that day.
+
+    Only keys whose versions change are rebuilt (:func:`scd2_backfill`); all
+    other rows pass through. The list of those keys is stored at ``path``.
+    """
+    day, opened = date_lit(load_date), F.to_date("ins_ts").alias("load_date")
+    valid = dim.where((F.col("start_date") <= day) & (day < F.col("end_date"))).select(key, *tracked, opened)
+    j = valid.alias("o").join(load.select(key, *tracked).alias("n"), F.col(f"o.{key}") == F.col(f"n.{key}"), "full_outer")
+    has_old, has_new = F.col(f"o.{key}").isNotNull(), F.col(f"n.{key}").isNotNull()
+    # The version valid on that day was opened later if the key's first load came later.
+    gains = has_new & (~has_old | _changed(tracked) | (F.col("o.load_date") > day))
+    loses = ~has_new & (F.col("o.load_date") == day)
+    touched = materialize(j.where(gains | loses).select(F.coalesce(f"o.{key}", f"n.{key}").alias(key)).distinct(), path)
+
+    opening = dim.join(touched, key, "left_semi").select(key, opened, F.struct(*tracked).alias("held"))
+    since = Window.partitionBy(key).orderBy("load_date")
+    held = (seen.select(key, "load_date").join(touched, key, "left_semi").join(opening, [key, "load_date"], "left")
+            .select(key, "load_date", F.last("held", ignorenulls=True).over(since).alias("held")))
+    others = held.where(F.col("load_date") != day).select(key, "load_date", *[F.col("held")[c].alias(c) for c in tracked])
+    own = load.join(touched, key, "left_semi").select(key, day.alias("load_date"), *tracked)
+    rebuilt = scd2_backfill(others.unionByName(own), key, tracked)
+    return dim.join(touched, key, "left_anti").unionByName(rebuilt)

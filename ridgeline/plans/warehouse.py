@@ -37,6 +37,14 @@ DIM_REVIEWER_COLUMNS = ["reviewer_id", "end_date", "reviewer_name", "start_date"
 REVIEW_IDENTITY = ["reviewer_id", "asin", "helpful", "review_text", "summary", "review_rating", "review_time"]
 FACT_COLUMNS = ["product_review_id", "reviewer_id", "asin", "helpful", "review_text", "summary", "review_rating",
                 "review_date_id", "raw_review_time", "ins_ts"]
+DIM_PRODUCT_SCHEMA = (
+    "asin string, end_date date, title string, description string, category string, raw_categories string, "
+    "price double, price_bucket_id int, sales_rank string, imageurl string, brand string, related string, "
+    "start_date date, ins_ts timestamp_ntz, upd_ts timestamp_ntz")
+DIM_REVIEWER_SCHEMA = ("reviewer_id string, end_date date, reviewer_name string, start_date date, "
+                       "ins_ts timestamp_ntz, upd_ts timestamp_ntz")
+FACT_SCHEMA = ("product_review_id bigint, reviewer_id string, asin string, helpful string, review_text string, summary string, "
+               "review_rating double, review_date_id int, raw_review_time timestamp_ntz, ins_ts timestamp_ntz")
 
 # Price bands: label, lower limit (inclusive), upper limit (exclusive), in dollars.
 # The last band starts at 1100, as its label says, so bands never overlap.
@@ -83,15 +91,11 @@ def with_price_bucket(df: DataFrame, buckets: DataFrame, price: str = "price") -
 
 
 def empty_dim_product(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], (
-        "asin string, end_date date, title string, description string, category string, raw_categories string, "
-        "price double, price_bucket_id int, sales_rank string, imageurl string, brand string, related string, "
-        "start_date date, ins_ts timestamp_ntz, upd_ts timestamp_ntz"))
+    return spark.createDataFrame([], DIM_PRODUCT_SCHEMA)
 
 
 def empty_dim_reviewer(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "reviewer_id string, end_date date, reviewer_name string, start_date date, "
-                                     "ins_ts timestamp_ntz, upd_ts timestamp_ntz")
+    return spark.createDataFrame([], DIM_REVIEWER_SCHEMA)
 
 
 def product_load_rows(staged_dump: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -228,7 +232,8 @@ def append_review_facts(spark: SparkSession, staged_dump: DataFrame, run_date, f
     """Append (or replace) one load of the fact table.
 
     The load is stored as its own partition ``load_date=<run date>``;
-    running the same load again overwrites only that partition. Ids continue
+    running the same load again overwrites that partition, also if no review
+    is left. Ids continue
     above the largest id held by the other loads.
     """
     run_date = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
@@ -242,9 +247,7 @@ def append_review_facts(spark: SparkSession, staged_dump: DataFrame, run_date, f
             raise
     rows = fact_rows(staged_dump, run_date)
     with_ids = with_dense_ids(rows, scratch, "product_review_id", start_after)
-    (with_ids.select(*FACT_COLUMNS, date_lit(run_date).alias("load_date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").parquet(fact_dir))
+    with_ids.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{fact_dir}/load_date={run_date.isoformat()}")
 
 
 def all_fact_rows(staged: DataFrame) -> DataFrame:

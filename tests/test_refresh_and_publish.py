@@ -15,31 +15,28 @@ def _rows(df, cols):
 def test_daily_refresh_matches_one_pass_loads_and_reruns_are_harmless(spark, sf001, tmp_path):
     products = spark.read.parquet(f"{sf001}/product_feed.parquet")
     reviews = spark.read.parquet(f"{sf001}/review_feed.parquet")
-    wh = str(tmp_path / "wh")
-    refresh.create_warehouse(spark, wh)
-    dates = sorted(r[0] for r in products.select("dump_date").distinct().collect())
+    wh, history = str(tmp_path / "wh"), str(tmp_path / "history")
+    dates = refresh.dump_dates(products, reviews)
     for d in dates:
         refresh.refresh_warehouse(spark, products, reviews, wh, d)
-    last = dates[-1]
+    refresh.load_history(spark, products, reviews, history)
+    no_ids = [c for c in W.FACT_COLUMNS if c != "product_review_id"]
+    want = {"dim_product": _rows(W.replay_dim_product(spark, products), W.DIM_PRODUCT_COLUMNS),
+            "dim_reviewer": _rows(W.replay_dim_reviewer(spark, reviews), W.DIM_REVIEWER_COLUMNS),
+            "fact_product_reviews": _rows(W.replay_review_facts(spark, reviews), no_ids)}
+    columns = {"dim_product": W.DIM_PRODUCT_COLUMNS, "dim_reviewer": W.DIM_REVIEWER_COLUMNS, "fact_product_reviews": no_ids}
 
-    def snapshot(name, run_date):
-        return spark.read.parquet(f"{wh}/{name}").where(F.col("run_date") == run_date).drop("run_date")
+    def check(store):
+        for table, rows in want.items():
+            assert _rows(refresh.read_current(spark, store, table), columns[table]) == rows
+        ids = [r[0] for r in refresh.read_current(spark, store, "fact_product_reviews").select("product_review_id").collect()]
+        assert len(ids) == len(set(ids))
 
-    assert _rows(snapshot("dim_product", last), W.DIM_PRODUCT_COLUMNS) == \
-        _rows(W.replay_dim_product(spark, products), W.DIM_PRODUCT_COLUMNS)
-    assert _rows(snapshot("dim_reviewer", last), W.DIM_REVIEWER_COLUMNS) == \
-        _rows(W.replay_dim_reviewer(spark, reviews), W.DIM_REVIEWER_COLUMNS)
-    no_ids = [c for c in W.FACT_COLUMNS if c != "product_review_id"]
-    facts = spark.read.parquet(f"{wh}/fact_product_reviews")
-    before = _rows(facts, no_ids)
-    assert before == _rows(W.replay_review_facts(spark, reviews), no_ids)
-    # Running a day again replaces that day's outputs only.
+    check(wh)
+    check(history)
+    # Running a day again, be it a past one, changes nothing.
     refresh.refresh_warehouse(spark, products, reviews, wh, dates[2])
-    assert _rows(spark.read.parquet(f"{wh}/fact_product_reviews"), no_ids) == before
-    assert _rows(snapshot("dim_product", dates[2]), W.DIM_PRODUCT_COLUMNS) == \
-        _rows(W.replay_dim_product(spark, products.where(F.col("dump_date") <= dates[2])), W.DIM_PRODUCT_COLUMNS)
-    ids = [r[0] for r in spark.read.parquet(f"{wh}/fact_product_reviews").select("product_review_id").collect()]
-    assert len(ids) == len(set(ids))
+    check(wh)
 
 
 def test_publishing_resumes_without_repeats(spark, tmp_path):

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ridgeline.plans import refresh, routes, trade_streams, warehouse as W
+from ridgeline.sources import store as store_files
 
 
 def day(n, hour=0):
@@ -71,7 +72,7 @@ def test_a_run_stopped_midway_leaves_the_previous_tables(spark, data_root, tmp_p
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(refresh, "create_marker", stop)
+        patch.setattr(store_files, "create_marker", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             refresh.refresh_warehouse(spark, products, reviews, store, second)
     assert rows(refresh.warehouse_reports(spark, store)) == before
