@@ -1,12 +1,18 @@
-"""Product catalogue graph: connected components of related products."""
+"""Products that belong together: related-product components, and products reviewed by the same people."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.graph import connected_components
-from ridgeline.sources.tables import read_table
+from ridgeline.operators.joins import bounded_broadcast
+from ridgeline.plans.staging import STAGED_REVIEWS_SQL, stage_reviews
+from ridgeline.session import scratch_path
+from ridgeline.sources.tables import materialize, read_table
+
+#: Products of one reviewer that are paired with as many others in one join key.
+REVIEWER_BLOCK = 256
 
 
 def latest_product_rows(product_feed: DataFrame) -> DataFrame:
@@ -34,5 +40,50 @@ def related_product_components(product_feed: DataFrame) -> DataFrame:
     return labels.select(F.col("node").alias("asin"), "component")
 
 
+def shared_reviewers(reviews: DataFrame, block: int = REVIEWER_BLOCK) -> DataFrame:
+    """(a, b, shared_reviewers) for all products a < b that at least one reviewer has both reviewed.
+
+    A reviewer of n products makes n * n / 2 pairs. The products of a reviewer
+    with more than ``block`` of them are dealt into blocks, and each two blocks
+    meet under a key of their own, so no task pairs more than ``block`` products
+    with ``block`` others at a time.
+    """
+    seen = materialize(reviews.select("reviewer_id", "asin").distinct(), scratch_path(reviews.sparkSession, "reviewed-products"))
+    active = (seen.groupBy("reviewer_id").agg(F.count("*").alias("n")).where(F.col("n") > block)
+              .select("reviewer_id", F.ceil(F.col("n") / block).alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = (seen.join(bounded_broadcast(active), "reviewer_id", "left")
+             .select("reviewer_id", "asin", F.pmod(F.xxhash64("asin"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other")))
+    left = dealt.select("reviewer_id", F.col("asin").alias("a"), F.col("own").alias("i"), F.col("other").alias("j"))
+    right = dealt.select("reviewer_id", F.col("asin").alias("b"), F.col("other").alias("i"), F.col("own").alias("j"))
+    return (left.join(right, ["reviewer_id", "i", "j"]).where(F.col("a") < F.col("b"))
+            .groupBy("a", "b").agg(F.count("*").alias("shared_reviewers")))
+
+
+def co_reviewed_products(reviews: DataFrame, top: int = 10, block: int = REVIEWER_BLOCK) -> DataFrame:
+    """For every product, the ``top`` products that share most reviewers with it; ties go to the smaller asin.
+
+    Spark applies the rank limit before and after the shuffle by product, so a
+    popular product's partners never meet in one task.
+    """
+    sides = F.array(F.struct(F.col("a").alias("asin"), F.col("b").alias("other_asin")), F.struct(F.col("b").alias("asin"), F.col("a").alias("other_asin")))
+    both = shared_reviewers(reviews, block).select(F.explode(sides).alias("pair"), "shared_reviewers").select("pair.*", "shared_reviewers")
+    rank = F.row_number().over(Window.partitionBy("asin").orderBy(F.desc("shared_reviewers"), "other_asin"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= top).select("asin", "rank", "other_asin", "shared_reviewers")
+
+
+def co_reviewed_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co_reviewed_products(stage_reviews(read_table(spark, data_dir, "review_feed")))
+
+
+CO_REVIEWED_PRODUCTS_SQL = f"""
+WITH seen AS (SELECT DISTINCT reviewer_id, asin FROM ({STAGED_REVIEWS_SQL}) s),
+pairs AS (SELECT x.asin, y.asin AS other_asin, count(*) AS shared_reviewers
+          FROM seen x JOIN seen y ON x.reviewer_id = y.reviewer_id AND x.asin <> y.asin GROUP BY 1, 2),
+ranked AS (SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY shared_reviewers DESC, other_asin) AS INTEGER) AS rank,
+                  other_asin, shared_reviewers FROM pairs)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+
 def related_product_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_product_components(read_table(spark, data_dir, "product_feed"))

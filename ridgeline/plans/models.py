@@ -3,6 +3,8 @@
 * ride duration: gradient-boosted trees on the logarithm of the duration
   over the geodesic length of the route, the start hour, the weekday and whether the ride is a round trip,
   trained on earlier rides and evaluated on the latest two weeks;
+* station demand: linear regression of daily ride starts over the same station's
+  counts in earlier weeks, forecasting the week after the known rides;
 * review rating: multinomial logistic regression over hashed TF-IDF
   features of the review text and its summary, trained on earlier dumps and
   applied to reviews first sent in the last two dumps.
@@ -15,16 +17,20 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.functions.dates import date_lit
 from ridgeline.plans.routes import pair_distances, utc_hour
 from ridgeline.plans.staging import stage_reviews
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import read_table
 
 HOLDOUT_DAYS = 14
+WEEK = 7
+#: Weeks before a day whose rides tell how many to expect on it.
+DEMAND_WEEKS = 6
 
 
 def ride_features(rides: DataFrame, stations: DataFrame) -> DataFrame:
@@ -63,6 +69,51 @@ def ride_duration_model(rides: DataFrame, stations: DataFrame, holdout_days: int
                          F.exp("prediction").alias("predicted_duration"), "split")
 
 
+def station_day_counts(rides: DataFrame, first_forecast: dt.date) -> DataFrame:
+    """(station_id, ride_date, rides) without holes: every station on every day of the known rides and of the week after.
+
+    Only rides that start before ``first_forecast`` count. Days without rides
+    have 0, those of the coming week null.
+    """
+    day = F.to_date("start_date")
+    known = (rides.where((day < date_lit(first_forecast)) & F.col("start_station_id").isNotNull())
+             .groupBy(F.col("start_station_id").alias("station_id"), day.alias("ride_date")).agg(F.count("*").alias("rides")))
+    first = known.agg(F.min("ride_date")).first()[0] or first_forecast
+    end = first_forecast + dt.timedelta(days=WEEK - 1)
+    grid = known.select("station_id").distinct().select("station_id", F.explode(F.sequence(date_lit(first), date_lit(end))).alias("ride_date"))
+    counted = grid.join(known, ["station_id", "ride_date"], "left")
+    return counted.withColumn("rides", F.when(F.col("ride_date") < date_lit(first_forecast), F.coalesce("rides", F.lit(0))))
+
+
+def forecast_station_demand(rides: DataFrame, first_forecast: dt.date | str) -> DataFrame:
+    """Expected ride starts per station on the seven days from ``first_forecast`` on.
+
+    Every feature of a day lies at least a week back, so all seven days have
+    them: the count on the same weekday in each of the last weeks, and the
+    station's and the network's daily mean over these weeks. Training days are
+    those with a full history; if the rides span less, the forecast is the
+    station's mean so far.
+    """
+    first_forecast = dt.date.fromisoformat(first_forecast) if isinstance(first_forecast, str) else first_forecast
+    counts = station_day_counts(rides, first_forecast)
+    by_station = Window.partitionBy("station_id").orderBy("ride_date")
+    history = by_station.rowsBetween(-WEEK * (DEMAND_WEEKS + 1) + 1, -WEEK)
+    same_weekday = [F.lag("rides", WEEK * week).over(by_station) for week in range(1, DEMAND_WEEKS + 1)]
+    rows = counts.select("station_id", "ride_date", F.col("rides").cast("double").alias("rides"), F.array(*same_weekday).alias("weeks"),
+                         F.avg("rides").over(history).alias("station_mean"), F.count("rides").over(history).alias("days"))
+    weekday = F.aggregate("weeks", F.lit(0.0), lambda total, x: total + x) / DEMAND_WEEKS
+    rows = rows.withColumn("weekday_mean", weekday).withColumn("last_week", F.col("weeks")[0].cast("double"))
+    features = VectorAssembler(inputCols=["station_mean", "weekday_mean", "last_week"], outputCol="features")
+    train = rows.where(F.col("rides").isNotNull() & (F.col("days") == WEEK * DEMAND_WEEKS) & F.col("weekday_mean").isNotNull())
+    coming = rows.where(F.col("rides").isNull())
+    if train.isEmpty():
+        expected = F.coalesce("station_mean", F.lit(0.0))
+    else:
+        model = LinearRegression(featuresCol="features", labelCol="rides", regParam=0.01).fit(features.transform(train))
+        coming, expected = model.transform(features.transform(coming)), F.greatest("prediction", F.lit(0.0))
+    return coming.select("station_id", "ride_date", expected.alias("predicted_rides"))
+
+
 def _text_pipeline(num_features: int = 1 << 15) -> list:
     return [
         RegexTokenizer(inputCol="review_text", outputCol="t_tokens", pattern="\\W+", minTokenLength=2),
@@ -110,5 +161,10 @@ def ride_duration_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_duration_model(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "stations"))
 
 
+def forecast_station_demand_job(spark: SparkSession, data_dir: str, first_forecast: str = "2025-08-25") -> DataFrame:
+    """Forecast the week from ``first_forecast`` on from the rides before it."""
+    return forecast_station_demand(read_table(spark, data_dir, "rides"), first_forecast)
+
+
 def review_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_rating_model(stage_reviews(read_table(spark, data_dir, "review_feed")))

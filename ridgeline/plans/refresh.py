@@ -311,3 +311,38 @@ def withdraw_dump_day_job(spark: SparkSession, data_dir: str, faulty: str = "202
         return F.when((F.col("table_name") != FACTS) | F.lit(column.startswith("rows")), F.coalesce(column, F.lit(0))).alias(column)
 
     return counts.select("table_name", "load_date", *[filled(c) for c in ("rows_before", "rows_after", "open_before", "open_after")])
+
+
+# SQL that states what these jobs return -----------------------------------------
+
+def _without_day(sql: str, day: str = "2026-02-03") -> str:
+    """A query over the feeds as if they had no dumps of ``day``."""
+    for feed in ("product_feed", "review_feed"):
+        sql = sql.replace(f"FROM {feed}", f"FROM (SELECT * FROM {feed} WHERE dump_date <> DATE '{day}') {feed}")
+    return sql
+
+
+_VERSIONS_SQL = f"SELECT asin, start_date, end_date, {', '.join(W.PRODUCT_TRACKED)} FROM "
+BACKFILL_PRODUCT_DUMP_SQL = f"""
+WITH late AS ({_VERSIONS_SQL} ({W.LOAD_DIM_PRODUCT_SQL}) d), early AS ({_VERSIONS_SQL} ({_without_day(W.LOAD_DIM_PRODUCT_SQL)}) d)
+SELECT asin, end_date, 'removed' AS change, start_date, title, price FROM (SELECT * FROM early EXCEPT SELECT * FROM late)
+UNION ALL
+SELECT asin, end_date, 'added', start_date, title, price FROM (SELECT * FROM late EXCEPT SELECT * FROM early)"""
+
+
+def _load_dates_sql(change) -> str:
+    counts = "count(*) AS n, count(*) FILTER (end_date = DATE '2100-01-01') AS still_open"
+    return f"""
+SELECT 'dim_product' AS table_name, CAST(ins_ts AS DATE) AS load_date, {counts} FROM ({change(W.LOAD_DIM_PRODUCT_SQL)}) d GROUP BY 2
+UNION ALL
+SELECT 'dim_reviewer', CAST(ins_ts AS DATE), {counts} FROM ({change(W.LOAD_DIM_REVIEWER_SQL)}) d GROUP BY 2
+UNION ALL
+SELECT 'fact_product_reviews', dump_date, count(*), NULL FROM ({change(W.FACT_ROWS_SQL)}) f GROUP BY 2"""
+
+
+WITHDRAW_DUMP_DAY_SQL = f"""
+WITH before AS ({_load_dates_sql(str)}), after AS ({_load_dates_sql(_without_day)})
+SELECT table_name, load_date, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       CASE WHEN table_name <> 'fact_product_reviews' THEN coalesce(b.still_open, 0) END AS open_before,
+       CASE WHEN table_name <> 'fact_product_reviews' THEN coalesce(a.still_open, 0) END AS open_after
+FROM before b FULL JOIN after a USING (table_name, load_date)"""

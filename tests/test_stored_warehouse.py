@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators.scd2 import scd2_backfill, scd2_replace_load
 from ridgeline.plans import refresh
 from ridgeline.plans import warehouse as W
+from tests.conftest import assert_same_rows
 
 DAYS = [dt.date(2024, 1, d) for d in range(1, 6)]
 PRODUCT_FEED = ("dump_date date, asin string, title string, price double, imurl string, related map<string,array<string>>, "
@@ -120,3 +121,9 @@ def test_fact_partition_is_replaced_by_an_empty_load(spark, tmp_path):
         W.append_review_facts(spark, staged.where(F.col("dump_date") == day), day, facts, str(tmp_path / day.isoformat()))
     W.append_review_facts(spark, staged.limit(0), DAYS[1], facts, str(tmp_path / "again"))
     assert [str(r.load_date) for r in spark.read.parquet(facts).collect()] == ["2024-01-01"]
+
+
+def test_backfill_and_withdrawal_equal_sql(spark, sf001):
+    feeds = ["product_feed", "review_feed"]
+    assert_same_rows(refresh.backfill_product_dump_job(spark, sf001), refresh.BACKFILL_PRODUCT_DUMP_SQL, sf001, feeds)
+    assert_same_rows(refresh.withdraw_dump_day_job(spark, sf001), refresh.WITHDRAW_DUMP_DAY_SQL, sf001, feeds)
