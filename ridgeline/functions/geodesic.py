@@ -28,6 +28,51 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+#: Halvings of the starting azimuth's range; more would not change a double.
+HALVINGS = 60
+
+
+def _bind(name: str, values: dict[str, str], body: str) -> str:
+    """``body`` with the named values bound to fields of ``name``, each computed once."""
+    fields = ", ".join(f"'{key}', {value}" for key, value in values.items())
+    return f"transform(array(named_struct({fields})), {name} -> {body})[0]"
+
+
+def _far_apart_km(u1: str, u2: str, big_l: str) -> str:
+    """SQL for the distance in km of nearly antipodal points, where Vincenty's iteration does not settle.
+
+    Every geodesic that leaves the first point reaches the second one's
+    latitude at some longitude, which grows with the starting azimuth. The
+    azimuth that meets the second point is found by halving its range. The
+    points are ordered and mirrored so that the first lies farther from the
+    equator, south of it. The chain runs only for rows that need it.
+    """
+    f, b = WGS84_F, WGS84_B
+
+    def along(azimuth: str, result: str) -> str:
+        course = {"s": f"p.cu1 * sin({azimuth})", "k": f"p.cu1 * cos({azimuth})"}
+        ahead = {"s": "g.s", "k": "g.k", "m": "sqrt(greatest(g.k * g.k + p.cu2 * p.cu2 - p.cu1 * p.cu1, 0D))", "c2a": "1 - g.s * g.s"}
+        arcs = {"s": "h.s", "c2a": "h.c2a", "start": "atan2(p.su1, h.k)", "stop": "atan2(p.su2, h.m)",
+                "turn": "atan2(h.s * p.su2, h.m) - atan2(h.s * p.su1, h.k)", "c": f"{f!r} / 16 * h.c2a * (4 + {f!r} * (4 - 3 * h.c2a))"}
+        span = {"s": "q.s", "c2a": "q.c2a", "turn": "q.turn", "c": "q.c", "arc": "q.stop - q.start", "mid": "cos(q.stop + q.start)"}
+        return _bind("g", course, _bind("h", ahead, _bind("q", arcs, _bind("r", span, result))))
+
+    longitude = (f"r.turn - (1 - r.c) * {f!r} * r.s * (r.arc + r.c * sin(r.arc) * (r.mid + r.c * cos(r.arc) * (2 * r.mid * r.mid - 1)))")
+    series = {"a": "1 + v.w / 16384 * (4096 + v.w * (-768 + v.w * (320 - 175 * v.w)))", "b": "v.w / 1024 * (256 + v.w * (-128 + v.w * (74 - 47 * v.w)))"}
+    km = (f"{b!r} / 1000 * z.a * (r.arc - z.b * sin(r.arc) * (r.mid + z.b / 4 * (cos(r.arc) * (2 * r.mid * r.mid - 1) "
+          f"- z.b / 6 * r.mid * (4 * pow(sin(r.arc), 2) - 3) * (4 * r.mid * r.mid - 3))))")
+    km = _bind("v", {"w": f"r.c2a * {(WGS84_A ** 2 - b * b) / (b * b)!r}"}, _bind("z", series, km))
+    middle = "(x.low + x.high) / 2"
+    halved = (f"aggregate(sequence(1, {HALVINGS}), named_struct('low', 0D, 'high', {math.pi!r}D), (x, i) -> "
+              f"if({along(middle, longitude)} < p.l, named_struct('low', {middle}, 'high', x.high), named_struct('low', x.low, 'high', {middle})))")
+    first = f"abs({u1}) >= abs({u2})"
+    # Spark's atan2 knows no negative zero, so a point on the equator counts as just south of it.
+    ends = {"u1": f"-greatest(abs({u1}), abs({u2}), 1e-16D)", "l": f"abs(atan2(sin({big_l}), cos({big_l})))",
+            "u2": f"if({first}, if({u1} < 0, {u2}, -{u2}), if({u2} < 0, {u1}, -{u1}))"}
+    known = {"l": "e.l", "su1": "sin(e.u1)", "cu1": "cos(e.u1)", "su2": "sin(e.u2)", "cu2": "cos(e.u2)"}
+    return _bind("e", ends, _bind("p", known, _bind("o", {"azimuth": f"{halved}.low"}, along("o.azimuth", km))))
+
+
 def geodesic_sql(columns: list[str], lat1: str, lon1: str, lat2: str, lon2: str, out: str = "distance_km",
                  iterations: int = ITERATIONS) -> str:
     """The SQL text computing ``out`` over ``{df}`` (a DataFrame parameter)."""
@@ -61,7 +106,7 @@ def geodesic_sql(columns: list[str], lat1: str, lon1: str, lat2: str, lon2: str,
     dist = (f"CASE WHEN {la1} IS NULL OR {lo1} IS NULL OR {la2} IS NULL OR {lo2} IS NULL THEN CAST(NULL AS DOUBLE) "
             f"WHEN ({la1} <=> {la2} AND {lo1} <=> {lo2}) OR {ss} = 0 THEN 0.0 "
             f"WHEN abs(__lam{iterations} - __lam{iterations - 1}) <= {TOLERANCE!r} THEN {km} "
-            f"ELSE CAST(raise_error('geodesic distance did not converge (nearly antipodal points)') AS DOUBLE) END")
+            f"ELSE {_far_apart_km('__u1', '__u2', '__big_l')} END")
     keep = ", ".join(_q(c) for c in columns if c != out)
     return f"SELECT {keep + ', ' if keep else ''}{dist} AS {_q(out)} FROM ({q})"
 
@@ -71,9 +116,8 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     """Add column ``out``: the ellipsoidal distance in km between two points.
 
     Coincident points give exactly 0. Pairs for which the iteration does not
-    settle within ``iterations`` steps (nearly antipodal points, which a
-    city's stations never are) make the query fail with a clear error rather
-    than return a wrong number. Null coordinates give a null distance.
+    settle within ``iterations`` steps (nearly antipodal points) are solved by
+    halving instead. Null coordinates give a null distance.
     """
     text = geodesic_sql(df.columns, lat1, lon1, lat2, lon2, out, iterations)
     return df.sparkSession.sql(text, df=df)

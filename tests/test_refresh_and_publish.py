@@ -4,7 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from ridgeline.plans import dumps, refresh, warehouse as W
-from ridgeline.sources.topics import header
+from ridgeline.sources.topics import header, read_topic_stream
 from ridgeline.streaming import trades as S
 
 
@@ -68,6 +68,26 @@ def test_publishing_resumes_without_repeats(spark, tmp_path):
     assert msgs.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_a_batch_published_again_adds_nothing_for_its_consumer(spark, tmp_path):
+    schema = "response_id bigint, instrument_name string, requested_at timestamp, status_code int, body string"
+    trades = [{"trade_seq": s, "timestamp": 1768478400000 + s, "price": 1.5, "amount": 1.0, "instrument_name": "BTC-PERPETUAL"} for s in (1, 2, 3)]
+    landed = spark.createDataFrame([(1, "BTC-PERPETUAL", dt.datetime(2026, 1, 15), 200, json.dumps({"result": {"trades": trades}}))], schema)
+    landed.write.parquet(f"{tmp_path}/landed")
+    topic, table = f"{tmp_path}/topic", f"{tmp_path}/trades"
+
+    def publish_and_consume():
+        responses = spark.readStream.schema(schema).parquet(f"{tmp_path}/landed")
+        S.publish_trade_responses(responses, topic, f"{tmp_path}/published", "trades").awaitTermination()
+        S.ingest_trade_stream(read_topic_stream(spark, topic), table, f"{tmp_path}/rejects", f"{tmp_path}/consumed").awaitTermination()
+        return sorted(r.trade_seq for r in S.read_batches(spark, table, S.TRADES_SCHEMA).collect())
+
+    assert publish_and_consume() == [1, 2, 3]
+    # As after a stop between writing the batch and noting that it is done.
+    for note in (tmp_path / "published" / "commits").iterdir():
+        note.unlink()
+    assert publish_and_consume() == [1, 2, 3]
+
+
 def test_adjacent_slices_rebuild_each_file(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
     total = lines.count()
