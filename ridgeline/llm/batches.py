@@ -20,7 +20,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 _BASE = 0x9E3779B97F4A7C15 | 1
-_PIECE = (1 << 22) - 1
+#: Bytes of text that are hashed at a time.
+_PIECE = (1 << 18) - 1
+#: A key with more than this share of all rows is looked up in a copied table; there can be no more than 10,000 such keys.
+HOT_KEYS = 10_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int = 1, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -83,7 +86,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """64-bit hashes of byte spans with A-Z taken as a-z: equal spans have equal hashes wherever they stand.
 
     Spans come in the order of their starts and of their ends. They are hashed
-    a few megabytes at a time, since each byte takes several numbers.
+    in small pieces, since each byte takes several numbers.
     """
     hashes = np.empty(len(starts), np.uint64)
     i = 0
@@ -91,7 +94,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         low = int(starts[i])
         j = max(i + 1, int(np.searchsorted(ends, low + _PIECE, "right")))
         own = data[low:ends[j - 1]]
-        powers, inverse = _powers(1 << max(22, len(own).bit_length()))
+        powers, inverse = _powers(1 << max(18, len(own).bit_length()))
         sums = np.zeros(len(own) + 1, np.uint64)
         np.multiply(_BYTE_VALUES[own], powers[:len(own)], out=sums[1:])
         np.cumsum(sums, out=sums)
@@ -113,3 +116,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_rows:
         known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     texts = docs.select(F.col(id_col).alias("_id"), text_col)
     return texts.join(F.broadcast(known), "_id").select(text_col, label_col)
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``table``, whose column ``n`` tells how many of all ``total`` rows have each key.
+
+    Rows of a frequent key stay where they are.
+    """
+    frequent = F.col("n") > total // HOT_KEYS
+    hot = F.broadcast(table.where(frequent).drop("n"))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table.where(~frequent).drop("n"), key))

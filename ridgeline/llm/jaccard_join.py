@@ -12,11 +12,12 @@ into more segments than that leaves at least one segment without a difference
   more than the spare segments allow is indexed again under another hash, which
   its partners then do as well.
 
-Meeting documents are linked in stars to the smallest id, not all with all, and
-every link is verified on the whole sets. Where a star leaves documents of one
-bucket apart, they are tried against its best linked member, and then across the
-parts that remain, so no link is lost. Parity bitmaps, whose differing bits never
-outnumber the differences of the sets, keep hopeless pairs out of these joins.
+Documents with the same set are one node from the start, so copies never pair.
+Meeting sets are linked in stars, not all with all, and every link is verified on
+the whole sets. Where a star leaves sets of one bucket apart, they are tried
+against its best linked member, and then across the parts that remain, so no link
+is lost. Parity bitmaps, whose differing bits never outnumber the differences of
+the sets, keep hopeless pairs out of these joins.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.batches import mix, slices, span_hashes, text_bytes, word_spans
+from ridgeline.llm.batches import looked_up, mix, slices, span_hashes, text_bytes, word_spans
 from ridgeline.operators.graph import connected_components
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize
 
 #: Up to so many ids are sent to every executor to pick documents by; beyond it the join is a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
+#: Bytes of texts whose sets are in memory at a time, unless one text is longer.
+SLICE = 1 << 20
 #: Sets that differ in at most this many n-grams use one-deletion neighbours.
 FEW_DIFFERENCES = 3
 _STEP = 0x9E3779B97F4A7C15
@@ -99,13 +102,17 @@ def _bands(percent: int, largest: int) -> np.ndarray:
     return np.array(bands or [(1, 1, 0, 1, 0, 1)])
 
 
+def set_digests(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each set, zero for an empty one."""
+    sums = np.add.reduceat(np.append(mix(sets), np.uint64(0)), np.minimum(first[:-1], len(sets)))
+    return np.where(np.diff(first) > 0, mix(sums + np.uint64(1)), np.uint64(0))
+
+
 def signatures(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, set number) pairs such that any two similar sets share a signature."""
+    """(signature, set number) pairs such that any two similar, but different sets share a signature."""
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    whole = np.add.reduceat(np.append(mix(sets), np.uint64(0)), np.minimum(first[:-1], len(sets)))
-    filled = np.flatnonzero(sizes)
-    found = [(mix(whole[filled] + np.uint64(1)), filled)]
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     bands = _bands(percent, 1 << int(sizes.max(initial=1)).bit_length())
     own = np.searchsorted(bands[:, 0], sizes, "right") - 1
     for level in (own, own - 1):
@@ -143,94 +150,52 @@ def signatures(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries sorted by (key, id), without repeats, and for each the smallest id of its key."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    once = np.ones(len(keys), bool)
-    once[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-    keys, ids = keys[once], ids[once]
-    begins = np.ones(len(keys), bool)
-    begins[1:] = keys[1:] != keys[:-1]
-    return keys, ids, ids[np.flatnonzero(begins)][np.cumsum(begins) - 1]
-
-
-_MEETINGS = "key bigint, member bigint, hub bigint"
-
-
-def _meetings(keys: np.ndarray, members: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
-    apart = members != hubs
-    return pa.record_batch([pa.array(keys[apart].view(np.int64)), pa.array(members[apart]), pa.array(hubs[apart])],
-                           names=["key", "member", "hub"])
-
-
-def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(key, member, hub): documents that share a signature, each with the smallest id that it met.
-
-    Entries travel packed, sorted by signature and cut into as many shards as
-    the session has shuffle partitions. Each slice of documents forwards one
-    entry for a signature, so a group of copies never gathers in one task.
-    """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+def _indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, mark, size, set, keys): for every row its number of n-grams, the digest of its set and the set's signatures."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            ids = part.column(0).to_numpy()
-            keys, owner = signatures(*shingle_sets(part.column(1), words), percent)
-            keys, members, hubs = _stars(keys, ids[owner])
-            local = members != hubs
-            met = _meetings(keys, members, hubs)
-            keys, members = keys[~local], members[~local]
-            cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(shards + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(shards))
-            cuts[-1] = len(keys)
-            packed = [keys[a:b].tobytes() + members[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch([pa.array(np.arange(shards, dtype=np.int32)), pa.array(packed, pa.binary()),
-                                   pa.array([None] * shards, pa.binary())], names=["shard", "entries", "met"])
-            # Pairs that already met inside the slice need no further partner search.
-            if met.num_rows:
-                columns = b"".join(met.column(i).to_numpy().tobytes() for i in range(3))
-                yield pa.record_batch([pa.array([int(ids[0]) % shards], pa.int32()), pa.array([None], pa.binary()),
-                                       pa.array([columns], pa.binary())], names=["shard", "entries", "met"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, members = [], []
-        for batch in batches:
-            for entries, met in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                if met:
-                    key, member, hub = np.frombuffer(met, np.int64).reshape(3, -1)
-                    yield pa.record_batch([pa.array(key), pa.array(member), pa.array(hub)], names=["key", "member", "hub"])
-                elif entries:
-                    both = np.frombuffer(entries, np.int64).reshape(2, -1)
-                    keys.append(both[0].view(np.uint64))
-                    members.append(both[1])
-        if keys:
-            yield _meetings(*_stars(np.concatenate(keys), np.concatenate(members)))
-
-    packed = docs.select("id", "text").mapInArrow(index, "shard int, entries binary, met binary")
-    return packed.repartition(shards, "shard").mapInArrow(meet, _MEETINGS)
-
-
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of the documents whose ids are listed in the column ``id``."""
-    ids = ids.select("id").distinct()
+        for part in slices(batches, column=2, limit=SLICE):
+            sets, first = shingle_sets(part.column(2), words)
+            keys, owner = signatures(sets, first, percent)
+            order = np.argsort(owner, kind="stable")
+            ends = np.searchsorted(owner[order], np.arange(len(first)))
+            digests = set_digests(sets, first).view(np.int64)
+            yield pa.record_batch([part.column(0), part.column(1), pa.array(np.diff(first)), pa.array(digests, mask=np.diff(first) == 0),
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))],
+                                  names=["id", "mark", "size", "set", "keys"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "mark", "text").mapInArrow(index, f"id {id_type}, mark bigint, size bigint, set bigint, keys array<bigint>")
+
+
+def _met(sets: DataFrame) -> DataFrame:
+    """(key, member, hub): sets that share a signature, each with the smallest digest that has it."""
+    entries = sets.select(F.explode("keys").alias("key"), F.col("set").alias("member"))
+    shared = entries.groupBy("key").agg(F.min("member").alias("hub"), F.max("member").alias("last")).where("hub != last").drop("last")
+    return entries.join(shared, "key").where("member != hub").distinct()
+
+
+def _texts_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, text) of one document for each set that is listed in the column ``set`` of ``wanted``."""
+    ids = sets.join(wanted.select("set").distinct(), "set", "left_semi").select("id")
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
     return docs.select("id", "text").join(ids, "id", "left_semi")
 
 
 def _bitmaps(texts: DataFrame, words: int) -> DataFrame:
-    """(id, size, bits): bit i of a set is the parity of its n-grams that hash to i."""
+    """(set, size, bits): bit i of a set is the parity of its n-grams that hash to i."""
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = 64 * BITMAP_WORDS
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             sets, first = shingle_sets(part.column(1), words)
             sizes = np.diff(first)
             at = np.repeat(np.arange(len(sizes)) * width, sizes) + (sets % np.uint64(width)).astype(np.int64)
             parity = (np.bincount(at, minlength=len(sizes) * width) & 1).astype(np.uint8)
             bits = np.packbits(parity).view(np.int64).reshape(len(sizes), BITMAP_WORDS)
-            yield pa.record_batch([part.column(0), pa.array(sizes), pa.array(list(bits), pa.list_(pa.int64()))], names=["id", "size", "bits"])
+            yield pa.record_batch([pa.array(set_digests(sets, first).view(np.int64)), pa.array(sizes), pa.array(list(bits), pa.list_(pa.int64()))],
+                                  names=["set", "size", "bits"])
 
-    return texts.mapInArrow(draw, "id bigint, size bigint, bits array<bigint>")
+    return texts.mapInArrow(draw, "set bigint, size bigint, bits array<bigint>")
 
 
 def _may_link(percent: int):
@@ -239,92 +204,97 @@ def _may_link(percent: int):
     return (100 + percent) * differing <= (100 - percent) * (F.col("left.size") + F.col("right.size"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, compared on all their n-grams."""
-    involved = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough, compared on all their n-grams."""
+    involved = _texts_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set")))
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets, first = shingle_sets(part.column(1), words)
-            yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.view(np.int64)))],
-                                  names=["id", "grams"])
+    def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=SLICE):
+            found, first = shingle_sets(part.column(1), words)
+            yield pa.record_batch([pa.array(set_digests(found, first).view(np.int64)),
+                                   pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.view(np.int64)))], names=["set", "grams"])
 
-    sets = involved.mapInArrow(sets_of, "id bigint, grams array<bigint>")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b"))
+    grams = involved.mapInArrow(grams_of, "set bigint, grams array<bigint>")
+    both = (pairs.join(grams.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a")
+            .join(grams.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(node, component): documents linked to others, with the smallest id reachable by links.
-
-    Two documents link when their sets of ``words``-word n-grams have at least
-    ``percent`` per cent of their union in common. Ids are integers; rows with a
-    null id and texts without words link with nothing. Rows that repeat an id
-    count as one document. Documents without links are left out.
-    """
-    spark = docs.sparkSession
-    base = scratch_path(spark, "jaccard-join")
-    texts = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-             .where("id is not null and text is not null"))
-    met = materialize(_candidates(texts, words, percent), f"{base}/met")
+def _linked_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, base: str) -> DataFrame:
+    """(node, component) of all sets that are linked to others."""
+    met = materialize(_met(sets), f"{base}/met")
     tried = materialize(met.select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct(), f"{base}/pairs")
-    links = materialize(_verified(texts, tried, words, percent), f"{base}/links")
+    links = materialize(_verified(docs, sets, tried, words, percent), f"{base}/links")
     groups = materialize(connected_components(links), f"{base}/groups")
 
     # Buckets whose star left members apart may still hold links.
     failed = tried.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("hub"), F.col("b").alias("member"))
     torn = met.join(failed, ["hub", "member"], "left_semi").select("key").distinct()
-    members = materialize(met.join(torn, "key", "left_semi").select("key", F.explode(F.array("member", "hub")).alias("id")).distinct(),
+    members = materialize(met.join(torn, "key", "left_semi").select("key", F.explode(F.array("member", "hub")).alias("set")).distinct(),
                           f"{base}/torn")
     if members.isEmpty():
         return groups
-    bitmaps = materialize(_bitmaps(_texts_of(texts, members), words), f"{base}/bitmaps")
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    bitmaps = materialize(_bitmaps(_texts_of(docs, sets, members), words), f"{base}/bitmaps")
+    degree = links.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(F.count("*").alias("links"))
     for attempt in ("best-linked", "across"):
-        part = groups.select(F.col("node").alias("id"), "component")
-        placed = (members.join(bitmaps, "id").join(part, "id", "left").join(degree, "id", "left")
-                  .select("key", "id", "size", "bits", F.coalesce("component", "id").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
+        part = groups.select(F.col("node").alias("set"), "component")
+        placed = (members.join(bitmaps, "set").join(part, "set", "left").join(degree, "set", "left")
+                  .select("key", "set", "size", "bits", F.coalesce("component", "set").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
         other = placed
         if attempt == "best-linked":
-            other = placed.groupBy("key").agg(F.max_by(F.struct("id", "size", "bits", "part"), F.struct("links", "id")).alias("best")).select("key", "best.*")
+            other = placed.groupBy("key").agg(F.max_by(F.struct("set", "size", "bits", "part"), F.struct("links", "set")).alias("best")).select("key", "best.*")
         left, right = placed.alias("left"), other.alias("right")
-        ordered = F.col("left.id") < F.col("right.id") if attempt == "across" else F.lit(True)
+        ordered = F.col("left.set") < F.col("right.set") if attempt == "across" else F.lit(True)
         apart = (left.join(right, (F.col("left.key") == F.col("right.key")) & (F.col("left.part") != F.col("right.part")) & ordered & _may_link(percent))
-                 .select(F.least("left.id", "right.id").alias("a"), F.greatest("left.id", "right.id").alias("b")).distinct()
+                 .select(F.least("left.set", "right.set").alias("a"), F.greatest("left.set", "right.set").alias("b")).distinct()
                  .join(tried, ["a", "b"], "left_anti"))
         apart = materialize(apart, f"{base}/{attempt}")
-        more = materialize(_verified(texts, apart, words, percent), f"{base}/{attempt}-links")
+        more = materialize(_verified(docs, sets, apart, words, percent), f"{base}/{attempt}-links")
         if not more.isEmpty():
             links, tried = links.union(more), tried.union(apart)
             groups = materialize(connected_components(links), f"{base}/{attempt}-groups")
     return groups
 
 
-def count_shingles(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles): number of distinct n-grams of every text; null and blank texts have none."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            _, first = shingle_sets(part.column(1), words)
-            yield pa.record_batch([part.column(0), pa.array(np.diff(first))], names=["id", "n_shingles"])
+def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, mark, size, component) for every row of ``docs``; ``mark`` is the XXH64 of its text.
 
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(count, f"id {id_type}, n_shingles bigint").withColumnRenamed("id", id_col)
+    Two documents link when their sets of ``words``-word n-grams have at least
+    ``percent`` per cent of their union in common; ``component`` is the smallest
+    id that links lead to. Texts without words and rows with a null id link with
+    nothing. Rows that repeat an id are compared text by text.
+    """
+    base = scratch_path(docs.sparkSession, "jaccard-join")
+    text = F.col(text_col).cast("string")
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
+    rows = materialize(_indexed(docs, words, percent), f"{base}/indexed")
+    linkable = rows.where("set is not null and id is not null")
+    sets = linkable.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("keys").alias("keys"))
+    sets = materialize(sets, f"{base}/sets")
+    groups = _linked_sets(docs, sets, words, percent, base).select(F.col("node").alias("set"), F.col("component").alias("group"))
+
+    grouped = materialize(sets.select("set", "id", "n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), f"{base}/grouped")
+    names = grouped.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("n"))
+    named = looked_up(grouped.select("group", "set", F.col("n").alias("rows")), materialize(names, f"{base}/names"), "group", sets.count())
+    named = materialize(named.select("set", "component", F.col("rows").alias("n")), f"{base}/named")
+    alone = rows.where("set is null or id is null").select("id", "mark", "size", F.col("id").alias("component"))
+    return looked_up(linkable.drop("keys"), named, "set", rows.count()).select("id", "mark", "size", "component").unionByName(alone)
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row; a document without links is its own component."""
-    groups = similar_groups(docs, words, percent, id_col, text_col).withColumnRenamed("node", "_node")
-    counted = count_shingles(docs, words, id_col, text_col)
-    return (counted.join(groups, F.col(id_col) == F.col("_node"), "left")
-            .select(id_col, "n_shingles", F.coalesce("component", id_col).alias("component_id")))
+    found = similar_groups(docs, words, percent, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns kept, without those that link to a document with a smaller id in their group."""
-    groups = similar_groups(docs, words, percent, id_col, text_col)
-    extra = groups.where("node != component").select(F.col("node").alias("_copy"))
-    return docs.join(extra, docs[id_col] == F.col("_copy"), "left_anti")
+    """The rows of ``docs``, all columns kept, without those that link to a document with a smaller id in their group.
+
+    Rows with a null id and texts without words stay, as do all rows with the smallest id of their group.
+    """
+    found = similar_groups(docs, words, percent, id_col, text_col)
+    extra = found.where("id != component").select(F.col("id").alias("_copy"), F.col("mark").alias("_mark")).distinct()
+    same = (docs[id_col] == F.col("_copy")) & (F.xxhash64(docs[text_col].cast("string")) == F.col("_mark"))
+    return docs.join(extra, same, "left_anti")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.batches import LOWER, slices, text_bytes, word_spans
+from ridgeline.llm.batches import LOWER, looked_up, slices, text_bytes, word_spans
 from ridgeline.operators.graph import connected_components
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.session import scratch_path
@@ -34,8 +34,6 @@ STEP = 4
 MAX_BROADCAST_CELLS = 64
 #: Node pairs that a task follows at a time, and fingerprint pairs of two nodes that it compares at once.
 PAIRS, FEW = 1 << 19, 8
-#: A key with more than this share of all rows is looked up in a copied table; there can be no more than 10,000 such keys.
-HOT_KEYS = 10_000
 _PIECE = 1 << 16
 
 
@@ -204,16 +202,6 @@ def _trie_links(prints: DataFrame, budget: int, cell: int, base: str) -> DataFra
     return work.mapInArrow(link, "a bigint, b bigint")
 
 
-def _looked_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
-    """``rows`` joined with ``table``, whose column ``n`` tells how many of all ``total`` rows have each key.
-
-    Rows of a frequent key stay where they are.
-    """
-    frequent = F.col("n") > total // HOT_KEYS
-    hot = F.broadcast(table.where(frequent).drop("n"))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table.where(~frequent).drop("n"), key))
-
-
 def near_duplicates(docs: DataFrame, words: int = 3, budget: int = 3, id_col: str = "doc_id", text_col: str = "text",
                     cell: int = CELL) -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
@@ -231,7 +219,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, budget: int = 3, id_col: st
     groups = connected_components(links).select(F.col("node").alias("print"), F.col("component").alias("group"))
     grouped = materialize(prints.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")), f"{base}/grouped")
     names = materialize(grouped.groupBy("group").agg(F.min("first").alias("component_id"), F.count("*").alias("n")), f"{base}/names")
-    named = _looked_up(grouped.select("group", "print", F.col("n").alias("rows")), names, "group", prints.count())
+    named = looked_up(grouped.select("group", "print", F.col("n").alias("rows")), names, "group", prints.count())
     named = materialize(named.select("print", "component_id", F.col("rows").alias("n")), f"{base}/named")
-    return (_looked_up(drawn, named, "print", drawn.count())
+    return (looked_up(drawn, named, "print", drawn.count())
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
