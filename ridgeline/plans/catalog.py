@@ -1,13 +1,16 @@
-"""Products that belong together: related-product components, and products reviewed by the same people."""
+"""The product catalogue: related products, products reviewed by the same people, and brands that compete on price."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.functions.dates import OPEN_END, date_lit
 from ridgeline.operators.graph import connected_components
 from ridgeline.operators.joins import bounded_broadcast
+from ridgeline.operators.range_join import range_join
 from ridgeline.plans.staging import STAGED_REVIEWS_SQL, stage_reviews
+from ridgeline.plans.warehouse import LOAD_DIM_PRODUCT_SQL, replay_dim_product
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize, read_table
 
@@ -85,5 +88,38 @@ ranked AS (SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY share
 SELECT * FROM ranked WHERE rank <= 10"""
 
 
+def brand_price_competition(dim_product: DataFrame) -> DataFrame:
+    """Per brand and category, its price range and the rival products and brands that sell within it.
+
+    Only current versions count. Products without a brand can be rivals, but
+    have no range of their own. Products of one brand, category and price are
+    counted before the join, so it grows with different prices only.
+    """
+    current = dim_product.where(F.col("end_date") == date_lit(OPEN_END))
+    ranges = (current.where(F.col("brand").isNotNull()).groupBy("brand", "category")
+              .agg(F.count("*").alias("products"), F.min("price").alias("low_price"), F.max("price").alias("high_price")))
+    offers = current.groupBy("category", F.col("brand").alias("seller"), "price").agg(F.count("*").alias("n"))
+    within = range_join(offers, ranges, "price", "low_price", "high_price", on=["category"])
+    rival = ~F.col("seller").eqNullSafe(F.col("brand"))
+    # A brand's own products are always within its range, so no range is lost.
+    return within.groupBy("brand", "category", "products", "low_price", "high_price").agg(
+        F.coalesce(F.sum(F.when(rival, F.col("n"))), F.lit(0)).alias("rival_products"),
+        F.count_distinct(F.when(rival, F.col("seller"))).alias("rival_brands"))
+
+
+def brand_price_competition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brand_price_competition(replay_dim_product(spark, read_table(spark, data_dir, "product_feed")))
+
+
+BRAND_PRICE_COMPETITION_SQL = f"""
+WITH p AS (SELECT asin, brand, category, price FROM ({LOAD_DIM_PRODUCT_SQL}) d WHERE end_date = DATE '2100-01-01'),
+r AS (SELECT brand, category, count(*) AS products, min(price) AS low_price, max(price) AS high_price
+      FROM p WHERE brand IS NOT NULL GROUP BY 1, 2)
+SELECT r.brand, r.category, r.products, r.low_price, r.high_price, count(p.asin) AS rival_products, count(DISTINCT p.brand) AS rival_brands
+FROM r LEFT JOIN p ON p.category IS NOT DISTINCT FROM r.category AND p.brand IS DISTINCT FROM r.brand
+                  AND p.price BETWEEN r.low_price AND r.high_price
+GROUP BY 1, 2, 3, 4, 5"""
+
+
 def related_product_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_product_components(read_table(spark, data_dir, "product_feed"))
