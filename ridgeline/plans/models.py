@@ -61,8 +61,10 @@ def ride_duration_model(rides: DataFrame, stations: DataFrame, holdout_days: int
     assembler = VectorAssembler(inputCols=["distance_km", "hour", "weekday", "round_trip"], outputCol="features")
     # Durations are long-tailed: fit their logarithm, so the back-transformed
     # prediction tracks a typical ride rather than the mean pulled up by rare long hires.
-    gbt = GBTRegressor(featuresCol="features", labelCol="log_duration", maxIter=max_iter, maxDepth=5, seed=seed)
-    feats = feats.withColumn("log_duration", F.log("duration"))
+    # A tenth of the training rides tells when further trees stop helping.
+    gbt = GBTRegressor(featuresCol="features", labelCol="log_duration", maxIter=max_iter, maxDepth=5, seed=seed,
+                       validationIndicatorCol="validation", validationTol=0.001)
+    feats = feats.withColumns({"log_duration": F.log("duration"), "validation": F.pmod(F.xxhash64("rental_id"), F.lit(10)) == 0})
     model = Pipeline(stages=[assembler, gbt]).fit(feats.where(F.col("split") == "train"))
     scored = model.transform(feats)
     return scored.select("rental_id", "start_station_id", "end_station_id", "start_date", "duration",

@@ -109,9 +109,9 @@ def reviewer_load_rows(staged_dump: DataFrame) -> DataFrame:
     return staged_dump.groupBy("reviewer_id").agg(F.min("reviewer_name").alias("reviewer_name"))
 
 
-def _dump_dates(staged: DataFrame) -> list[dt.date]:
+def _dump_dates(records: DataFrame) -> list[dt.date]:
     # One row per dump: a tiny distinct list that drives the replay loop.
-    return [r[0] for r in staged.select("dump_date").distinct().orderBy("dump_date").collect()]
+    return [r[0] for r in records.select("dump_date").distinct().orderBy("dump_date").collect()]
 
 
 def load_dimension(dim: DataFrame, load: DataFrame, key: str, tracked, run_date, path: str,
@@ -139,16 +139,16 @@ def all_reviewer_loads(staged: DataFrame) -> DataFrame:
     return staged.groupBy("dump_date", "reviewer_id").agg(F.min("reviewer_name").alias("reviewer_name"))
 
 
-def absent_keys(loads: DataFrame, key: str) -> DataFrame:
-    """(dump_date, key) where the key had been loaded before but is missing.
+def absent_keys(loads: DataFrame, key: str, dates: list[dt.date]) -> DataFrame:
+    """(dump_date, key) for each of ``dates``, in order, on which a key loaded before is missing.
 
-    The list of dump dates has one row per dump, so it is broadcast; the
-    output has one row per key and later dump, which is what it reports.
+    These are the dates between two successive loads of a key and those after its last.
     """
-    firsts = loads.groupBy(key).agg(F.min("dump_date").alias("__first"))
-    dates = bounded_broadcast(loads.select(F.col("dump_date").alias("__d")).distinct())
-    cand = firsts.join(dates, F.col("__d") > F.col("__first")).select(F.col("__d").alias("dump_date"), key)
-    return cand.join(loads.select("dump_date", key), ["dump_date", key], "left_anti")
+    every = F.array(*[date_lit(d) for d in dates]).cast("array<date>")
+    place = F.array_position(every, F.col("dump_date")).cast("int")
+    following = F.coalesce(F.lead(place).over(Window.partitionBy(key).orderBy("dump_date")), F.lit(len(dates) + 1))
+    gaps = loads.select(key, "dump_date", place.alias("place"), following.alias("following"))
+    return gaps.select(F.explode(F.slice(every, F.col("place") + 1, F.col("following") - F.col("place") - 1)).alias("dump_date"), key)
 
 
 def replay_dim_product(spark: SparkSession, product_feed: DataFrame, dim: DataFrame | None = None,
@@ -170,10 +170,10 @@ def replay_dim_product(spark: SparkSession, product_feed: DataFrame, dim: DataFr
         assert_unique_versions(out, "asin")
         if not with_changes:
             return out
-        changes = marks.union(absent_keys(loads, "asin").select("dump_date", "asin", F.lit("absent").alias("change")))
+        changes = marks.union(absent_keys(loads, "asin", _dump_dates(product_feed)).select("dump_date", "asin", F.lit("absent").alias("change")))
         return out, changes
     changes = []
-    for i, d in enumerate(_dump_dates(staged)):
+    for i, d in enumerate(_dump_dates(product_feed)):
         load = materialize(product_load_rows(staged.where(F.col("dump_date") == date_lit(d)), buckets),
                            f"{base}/load-{i}")
         if with_changes:
@@ -641,7 +641,7 @@ FROM (SELECT *, lead(dump_date) OVER (PARTITION BY asin ORDER BY dump_date) AS n
 
 PRODUCT_CHANGES_SQL = f"""
 WITH m AS ({PRODUCT_MARKS_SQL}),
-dumps AS (SELECT DISTINCT dump_date FROM m),
+dumps AS (SELECT DISTINCT dump_date FROM product_feed),
 firsts AS (SELECT asin, min(dump_date) AS first_date FROM m GROUP BY asin)
 SELECT dump_date, asin, CASE WHEN is_first THEN 'new' WHEN is_diff THEN 'changed' ELSE 'unchanged' END AS change
 FROM m

@@ -7,9 +7,8 @@ only the remaining lines go through a vectorised pandas UDF that reads them
 with Python's literal parser. Every parsed record becomes canonical JSON
 text, so everything downstream is ordinary Spark JSON handling.
 
-A gzip dump file is read with ``spark.read.text`` (one task per file, the
-codec comes from the ``.gz`` suffix); :func:`number_lines` attaches 1-based
-line positions right after the scan.
+Dump files are read with ``spark.read.text`` (the codec comes from the ``.gz``
+suffix); :func:`number_lines` attaches 1-based line positions right after the scan.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import sys
 import tokenize
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -30,6 +29,8 @@ from pyspark import cloudpickle
 from ridgeline.functions.json import with_whole_json
 from ridgeline.functions.trades import is_object
 from ridgeline.operators.joins import bounded_broadcast
+from ridgeline.session import scratch_path
+from ridgeline.sources.tables import materialize
 
 # JSON spellings of constants, mapped to Python's (same length, so the line can
 # be patched in place at the tokenizer's positions).
@@ -115,17 +116,22 @@ def field(m: Column, name: str) -> Column:
 def number_lines(text_lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Attach ``file_name`` and 1-based ``line_no`` to a ``spark.read.text`` scan.
 
-    A gzip file is not splittable, so each file is one input partition read
-    in order; the position inside the partition comes from
-    ``monotonically_increasing_id`` taken straight after the scan.
+    A gzip file is read by one task, a large plain file by several, each from its
+    own offset. Ids taken straight after the scan rise within such a split; a
+    line's number is its place there plus the lines of the file's earlier splits.
     """
-    d = text_lines.select(F.col("value").alias("line"), F.input_file_name().alias("__path"),
-                          F.monotonically_increasing_id().alias("__id"))
-    d = d.withColumn(file_col, F.element_at(F.split("__path", "/"), -1))
-    # One row per file: broadcast (after a size check) the first id of each file to its lines.
-    firsts = d.groupBy(file_col).agg(F.min("__id").alias("__first"))
-    return d.join(bounded_broadcast(firsts), file_col).select(
-        file_col, (F.col("__id") - F.col("__first") + 1).alias("line_no"), "line")
+    split = ["path", "split_start"]
+    # Spark gives the name as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = text_lines.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start"),
+        name.alias(file_col), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    counts = lines.groupBy(*split).agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = counts.select(*split, (F.coalesce(earlier, F.lit(0)) + 1 - F.col("first_id")).alias("shift"))
+    spark = text_lines.sparkSession
+    shifts = materialize(shifts, scratch_path(spark, "line-numbers"))
+    return lines.join(bounded_broadcast(shifts), split).select(file_col, (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

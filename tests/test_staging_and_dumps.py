@@ -143,6 +143,19 @@ def test_gzip_files_are_numbered_from_one(spark, tmp_path):
     assert got[0][2] == "{'asin': 'P0'}"
 
 
+def test_a_file_read_in_several_splits_is_numbered_through(spark, tmp_path):
+    from ridgeline.session import session_conf
+    from ridgeline.sources.dumps import number_lines
+    for name, lines in (("a +b.txt", 400), ("b.txt", 90)):
+        (tmp_path / name).write_text("".join(f"{name} {n} {'x' * (n % 37)}\n" for n in range(1, lines + 1)))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        text = spark.read.text(str(tmp_path))
+        assert text.rdd.getNumPartitions() > 10
+        rows = number_lines(text).collect()
+    assert len(rows) == 490
+    assert all(r.line.startswith(f"{r.file_name} {r.line_no} ") for r in rows)
+
+
 def test_infer_schema_kinds(spark):
     lines = spark.createDataFrame([
         ("products-a.gz", 1, "{'asin': 'P1', 'price': 5, 'Brand': None}"),

@@ -142,6 +142,17 @@ def test_replay_matches_versions(spark, sf001):
     assert per["new"] == r["keys"]
 
 
+def test_products_are_absent_from_a_dump_without_valid_records(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/product_feed.parquet")
+    day = F.col("dump_date")
+    spoilt = feed.withColumn("title", F.when(~day.isin(dt.date(2026, 2, 3), dt.date(2026, 2, 6)), F.col("title")))
+    _, changes = W.replay_dim_product(spark, spoilt, with_changes=True)
+    _, stepwise = W.replay_dim_product(spark, spoilt, dim=W.empty_dim_product(spark), with_changes=True)
+    assert _rows(changes, changes.columns) == _rows(stepwise, changes.columns)
+    lost = changes.where(day.isin(dt.date(2026, 2, 3), dt.date(2026, 2, 6))).groupBy("dump_date", "change").count().collect()
+    assert len(lost) == 2 and {r.change for r in lost} == {"absent"}
+
+
 def _rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda t: tuple(map(repr, t)))
 
