@@ -67,20 +67,23 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     decided, by_id = scratch_path(spark, "decisions"), scratch_path(spark, "decisions-by-id")
+    # Names that no column of the documents has.
+    prefix = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    own_id, own_digest, shared_id = f"{prefix}id", f"{prefix}sha256", f"{prefix}shared_id"
     (exact_duplicates(docs, id_col, text_col)
-     .select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"), "kept").write.parquet(decided))
+     .select(F.col(id_col).alias(own_id), F.col("text_sha256").alias(own_digest), "kept").write.parquet(decided))
     decisions = spark.read.parquet(decided)
-    (decisions.groupBy("_id").agg((F.count("*") > 1).alias("shared"), F.bool_or("kept").alias("stays"))
+    (decisions.groupBy(own_id).agg((F.count("*") > 1).alias("shared"), F.bool_or("kept").alias("stays"))
      .where("shared or not stays").write.parquet(by_id))
     special = spark.read.parquet(by_id)
-    same_id = docs[id_col].eqNullSafe(F.col("_id"))
+    same_id = docs[id_col].eqNullSafe(F.col(own_id))
     single = docs.join(special, same_id, "left_anti")
-    shared = special.where("shared").select("_id")
+    shared = special.where("shared").select(own_id)
     if shared.isEmpty():
         return single
-    pairs = decisions.where("kept").join(shared.withColumnRenamed("_id", "_shared"),
-                                         F.col("_id").eqNullSafe(F.col("_shared")), "left_semi")
+    pairs = decisions.where("kept").join(shared.withColumnRenamed(own_id, shared_id),
+                                         F.col(own_id).eqNullSafe(F.col(shared_id)), "left_semi").drop("kept")
     digest = F.sha2(normalised_text(F.col(text_col).cast("string")), 256)
-    several = (docs.join(pairs, same_id & (digest == F.col("_sha256")))
-               .dropDuplicates(["_id", "_sha256"]).select(*[docs[c] for c in docs.columns]))
+    several = (docs.join(pairs, same_id & (digest == F.col(own_digest)))
+               .dropDuplicates([own_id, own_digest]).select(*[docs[c] for c in docs.columns]))
     return single.unionByName(several)
