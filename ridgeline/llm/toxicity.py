@@ -27,8 +27,8 @@ from ridgeline.sources.tables import materialize
 MAX_TRAINING_ROWS = 60_000
 #: Bytes of the word beginnings that lexicons list; 0 stands for whole words.
 BEGINNINGS = (4, 5, 6, 7, 0)
-#: A lexicon entry stands in at least this share of toxic texts, and most texts that hold it are toxic.
-MIN_SHARE, MIN_PRECISION = 0.015, 0.9
+#: A lexicon entry stands in at least so many toxic texts, and this share of all texts that hold it are toxic.
+MIN_TEXTS, MIN_PRECISION = 3, 0.9
 
 
 def _entries(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -97,11 +97,10 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
 
     Toxic texts name the entries that are frequent enough; these are then
     counted over all texts, so that every clean text that holds one speaks
-    against it. No more entries pass than toxic texts hold words on average
-    over ``MIN_SHARE``.
+    against it. There are at most ``1 / MIN_TEXTS`` times as many entries as
+    words in the toxic texts, for each length of word beginnings.
     """
-    toxic = rows.where("label = 1")
-    frequent = _texts_with(toxic).where(F.col("texts") >= max(3, MIN_SHARE * toxic.count())).toArrow()
+    frequent = _texts_with(rows.where("label = 1")).where(F.col("texts") >= MIN_TEXTS).toArrow()
     entries = frequent.column("entry").to_numpy().view(np.uint64)
     order = np.argsort(entries)
     entries, kinds, n_toxic = entries[order], frequent.column("kind").to_numpy()[order], frequent.column("texts").to_numpy()[order]
