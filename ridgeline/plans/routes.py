@@ -206,15 +206,38 @@ def bike_usage(rides: DataFrame) -> DataFrame:
         F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start"))
 
 
+def single_hires(rides: DataFrame) -> DataFrame:
+    """Each hire once: of its copies the first by start date, bike, stations and end date, nulls last."""
+    fields = ["start_date", "bike_id", "start_station_id", "end_station_id", "end_date"]
+    order = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))])
+    return rides.groupBy("rental_id").agg(F.min(order).alias("hire")).select("rental_id", *[f"hire.{f}" for f in fields])
+
+
+def bikes_needed_per_station(rides: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight (UTC) to get through each day of its own.
+
+    Hires take a bike at their start and a dock at their end. What a station needs
+    is the largest lead of departures over arrivals during the day, and the
+    reverse for docks; events of the same instant offset each other.
+    """
+    departure = F.struct(F.col("start_station_id").alias("station_id"), F.col("start_date").alias("moment"), F.lit(1).alias("taken"))
+    arrival = F.struct(F.col("end_station_id").alias("station_id"), F.col("end_date").alias("moment"), F.lit(0).alias("taken"))
+    events = single_hires(rides).select(F.inline(F.array(departure, arrival))).where("station_id is not null and moment is not null")
+    moments = events.groupBy("station_id", utc_date("moment").alias("day"), "moment").agg(
+        F.sum("taken").alias("departures"), F.sum(1 - F.col("taken")).alias("arrivals"))
+    so_far = Window.partitionBy("station_id", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    lead = F.sum(F.col("departures") - F.col("arrivals")).over(so_far)
+    return moments.withColumn("lead", lead).groupBy("station_id", "day").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+        F.greatest(F.max("lead"), F.lit(0)).alias("bikes_needed"), F.greatest(-F.min("lead"), F.lit(0)).alias("docks_needed"))
+
+
 def bike_relocations(rides: DataFrame) -> DataFrame:
     """Hires that start at another station than the bike's previous hire ended, so someone moved the bike.
 
-    Copies of a hire count once: the first by start date, bike, stations and end
-    date, nulls last. A hire without the station in question is not compared.
+    A hire without the station in question is not compared.
     """
-    fields = ["start_date", "bike_id", "start_station_id", "end_station_id", "end_date"]
-    order = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))])
-    hires = rides.groupBy("rental_id").agg(F.min(order).alias("hire")).select("rental_id", *[f"hire.{f}" for f in fields])
+    hires = single_hires(rides)
     w = Window.partitionBy("bike_id").orderBy("start_date", "rental_id")
     moves = hires.where(F.col("bike_id").isNotNull()).select(
         "rental_id", "bike_id", F.lag("end_station_id").over(w).alias("from_station_id"),
@@ -339,6 +362,10 @@ def bike_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_usage(_rides(spark, data_dir))
 
 
+def bikes_needed_per_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes_needed_per_station(_rides(spark, data_dir))
+
+
 def bike_relocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_relocations(_rides(spark, data_dir))
 
@@ -515,3 +542,18 @@ SELECT from_id, to_id, km AS distance_km FROM {last}"""
 
 
 STATION_DISTANCE_MATRIX_SQL = _matrix_sql()
+
+BIKES_NEEDED_PER_STATION_SQL = """
+WITH hires AS (
+  SELECT * FROM rides QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY start_date NULLS LAST, bike_id NULLS LAST,
+    start_station_id NULLS LAST, end_station_id NULLS LAST, end_date NULLS LAST) = 1),
+events AS (
+  SELECT start_station_id AS station_id, start_date AS moment, 1 AS d, 0 AS a FROM hires
+  UNION ALL SELECT end_station_id, end_date, 0, 1 FROM hires),
+leads AS (
+  SELECT station_id, CAST(moment AS DATE) AS day, d, a,
+         sum(d - a) OVER (PARTITION BY station_id, CAST(moment AS DATE) ORDER BY moment RANGE UNBOUNDED PRECEDING) AS lead
+  FROM events WHERE station_id IS NOT NULL AND moment IS NOT NULL)
+SELECT station_id, day, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals,
+       greatest(max(lead), 0)::BIGINT AS bikes_needed, greatest(-min(lead), 0)::BIGINT AS docks_needed
+FROM leads GROUP BY 1, 2"""

@@ -388,6 +388,39 @@ def category_rating_report(facts: DataFrame, dim_product: DataFrame) -> DataFram
         F.countDistinct("reviewer_id").alias("reviewers"), F.avg("review_rating").alias("avg_rating"))
 
 
+def complaint_words(facts: DataFrame, dim_product: DataFrame, k: int = 20) -> DataFrame:
+    """Per product category, the ``k`` words that bad reviews use more often than good ones.
+
+    Reviews with up to two stars are bad, those with four or more good. A word
+    counts once per review, in text and summary together; its score is the share
+    of the category's bad reviews that hold it less that of the good ones.
+    Products without a current version count under the null category.
+    """
+    bad, good = F.col("review_rating") <= 2, F.col("review_rating") >= 4
+    rated = facts.where(bad | good).select("reviewer_id", "asin", "review_rating", "raw_review_time", review_content(facts), "summary", "review_text")
+    once = rated.dropDuplicates(["reviewer_id", "asin", "review_rating", "raw_review_time", "content"])
+    current = dim_product.where(F.col("end_date") == date_lit(OPEN_END)).select("asin", "category")
+    text = F.concat_ws(" ", "summary", "review_text")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)), F.lower))
+    # The empty word stands for the review itself, so its counts are those of all reviews.
+    held = once.join(current, "asin", "left").select("category", bad.alias("bad"), F.explode(F.array_append(words, F.lit(""))).alias("word"))
+    counts = held.groupBy("category", "word").agg(F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews"))
+    counts = materialize(counts, scratch_path(facts.sparkSession, "review-words"))
+    totals = counts.where("word = ''").select(F.col("category").alias("of"), F.greatest("bad_reviews", F.lit(1)).alias("all_bad"),
+                                              F.greatest("good_reviews", F.lit(1)).alias("all_good"))
+    scored = counts.where("word != ''").join(bounded_broadcast(totals), F.col("category").eqNullSafe(F.col("of")))
+
+    def product(a: str, b: str) -> F.Column:
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+
+    # Within a category the scores compare like these whole numbers, without rounding.
+    scored = scored.withColumn("lead", product("bad_reviews", "all_good") - product("good_reviews", "all_bad")).where("lead > 0")
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("lead"), "word"))
+    score = F.col("bad_reviews") / F.col("all_bad") - F.col("good_reviews") / F.col("all_good")
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "category", "rank", "word", "bad_reviews", "good_reviews", score.alias("score"))
+
+
 def orphan_reviews(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Reviewed products no dimension version describes.
 
@@ -530,6 +563,10 @@ def category_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_rating_report(_fact_rows(spark, data_dir), load_dim_product_job(spark, data_dir))
 
 
+def complaint_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaint_words(all_fact_rows(stage_reviews(read_table(spark, data_dir, "review_feed"))), load_dim_product_job(spark, data_dir))
+
+
 def orphan_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_reviews(_fact_rows(spark, data_dir), _product_versions(spark, data_dir))
 

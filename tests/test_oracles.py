@@ -15,6 +15,7 @@ CASES = [
     ("station_flows", routes.station_flows_job, routes.STATION_FLOWS_SQL, ["rides"]),
     ("round_trips_per_station", routes.round_trips_per_station_job, routes.ROUND_TRIPS_PER_STATION_SQL, ["rides"]),
     ("rides_per_station_day", routes.rides_per_station_day_job, routes.RIDES_PER_STATION_DAY_SQL, ["rides"]),
+    ("bikes_needed_per_station", routes.bikes_needed_per_station_job, routes.BIKES_NEEDED_PER_STATION_SQL, ["rides"]),
     ("rides_per_hour_of_day", routes.rides_per_hour_of_day_job, routes.RIDES_PER_HOUR_OF_DAY_SQL, ["rides"]),
     ("bike_usage", routes.bike_usage_job, routes.BIKE_USAGE_SQL, ["rides"]),
     ("validate_product_feed", staging.validate_product_feed_job, staging.VALIDATE_PRODUCT_FEED_SQL,

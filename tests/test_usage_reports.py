@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ridgeline.plans import refresh, routes, trade_streams, warehouse as W
+from ridgeline.plans.trades import valid_trades
 from ridgeline.sources import store as store_files
 
 
@@ -48,6 +49,52 @@ def test_bursts_and_category_ratings(spark):
                                                           (None, None, 2026, 2, 1, 2, 2.0)]
 
 
+def test_bikes_and_docks_needed_at_midnight(spark):
+    def at(hour, minute=0):
+        return dt.datetime(2026, 1, 1, hour, minute)
+
+    rides = spark.createDataFrame([
+        (1, 1, at(8), at(8, 30), 10, 20), (2, 2, at(8, 5), at(9), 10, 20), (3, 3, at(7), at(8, 10), 30, 10),
+        (4, 4, at(9), None, 20, 30),   # leaves station 20 as another bike comes in
+    ], "rental_id bigint, bike_id bigint, start_date timestamp, end_date timestamp, start_station_id bigint, end_station_id bigint")
+    today = dt.date(2026, 1, 1)
+    assert rows(routes.bikes_needed_per_station(rides)) == [(10, today, 2, 1, 2, 0), (20, today, 1, 2, 0, 1), (30, today, 1, 0, 1, 0)]
+
+
+def test_complaint_words(spark):
+    # Made-up reviews.
+    facts = spark.createDataFrame([
+        ("p", "a", None, "It broke. Broke!", "ÉTÉ", 1.0, day(1), day(20)), ("p", "a", None, "It broke. Broke!", "ÉTÉ", 1.0, day(1), day(21)),
+        ("q", "a", None, "it's loud", None, 2.0, day(1), day(20)), ("r", "a", None, "It works", "", 5.0, day(1), day(20)),
+        ("s", "a", None, "broke", "", 3.0, day(1), day(20)), ("t", "gone", None, "late", None, 1.0, day(1), day(20)),
+        ("u", "fine", None, "good", None, 5.0, day(1), day(20)),
+    ], FACTS)
+    dim = spark.createDataFrame([("a", "Old", dt.date(2026, 1, 1)), ("a", "Toys", dt.date(2100, 1, 1)), ("fine", "Food", dt.date(2100, 1, 1))],
+                                "asin string, category string, end_date date")
+    assert rows(W.complaint_words(facts, dim)) == [
+        ("Toys", 1, "broke", 1, 0, 0.5), ("Toys", 2, "loud", 1, 0, 0.5), ("Toys", 3, "s", 1, 0, 0.5), ("Toys", 4, "été", 1, 0, 0.5),
+        (None, 1, "late", 1, 0, 1.0)]
+    assert [r[2] for r in rows(W.complaint_words(facts, dim, k=1))] == ["broke", "late"]
+
+
+def test_missing_trades_are_published_once(spark, sf001, tmp_path):
+    responses, messages = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("trade_responses", "trade_messages"))
+    topic = str(tmp_path / "topic")
+    trade_streams.republish_missing_trades(responses, messages, topic)
+    sent = trade_streams.read_topic_folder(spark, topic)
+    published = valid_trades(messages.unionByName(sent.drop("headers")))
+    landed = trade_streams.relay_trade_responses_job(spark, sf001)
+    assert sent.count() > 0
+    assert trade_streams.reconcile_trades(landed, published).where("published = 0").count() == 0
+    # As after a stop that left a part of the messages: only the others are sent.
+    partly = str(tmp_path / "partly")
+    sent.where("offset % 2 = 0").write.parquet(partly)
+    for _ in range(2):
+        trade_streams.republish_missing_trades(responses, messages, partly)
+        found = trade_streams.read_topic_folder(spark, partly)
+        assert found.count() == sent.count() and found.select("offset").exceptAll(sent.select("offset")).count() == 0
+
+
 def test_reconciled_trades(spark):
     schema = "instrument_name string, trade_seq bigint, trade_id string, trade_time timestamp, price double, amount double, direction string"
     landed = spark.createDataFrame([("A", 1, "x", day(1), 1.0, 1.0, "buy"), ("A", 1, "x", day(1), 1.0, 1.0, "buy"),
