@@ -27,10 +27,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.batches import looked_up, mix, slices, span_hashes, text_bytes, word_spans
+from ridgeline.llm.batches import HOT_KEYS, looked_up, mix, slices, span_hashes, text_bytes, word_spans
 from ridgeline.operators.graph import connected_components
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import materialize
@@ -44,6 +44,8 @@ FEW_DIFFERENCES = 3
 _STEP = 0x9E3779B97F4A7C15
 #: Hash functions that a set with many empty segments is tried under; the last one skips nothing.
 HASHES = 6
+#: Pairs are first compared on one in so many n-grams.
+FIRST_PART = 6
 #: 64-bit words of a set's parity bitmap.
 BITMAP_WORDS = 16
 
@@ -150,28 +152,54 @@ def signatures(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def _indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, mark, size, set, keys): for every row its number of n-grams, the digest of its set and the set's signatures."""
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(docs: DataFrame, words: int) -> DataFrame:
+    """(id, mark, size, set, bits): for every row its number of n-grams and the digest and bitmap of its set.
+
+    Bit i of a bitmap is the parity of the n-grams that hash to i.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 64 * BITMAP_WORDS
         for part in slices(batches, column=2, limit=SLICE):
             sets, first = shingle_sets(part.column(2), words)
-            keys, owner = signatures(sets, first, percent)
+            sizes = np.diff(first)
+            at = np.repeat(np.arange(len(sizes)) * width, sizes) + (sets % np.uint64(width)).astype(np.int64)
+            parity = (np.bincount(at, minlength=len(sizes) * width) & 1).astype(np.uint8)
+            bits = np.packbits(parity).view(np.int64)
+            yield pa.record_batch([part.column(0), part.column(1), pa.array(sizes), pa.array(set_digests(sets, first).view(np.int64), mask=sizes == 0),
+                                   pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BITMAP_WORDS, pa.int32()), pa.array(bits))],
+                                  names=["id", "mark", "size", "set", "bits"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "mark", "text").mapInArrow(describe, f"id {id_type}, mark bigint, size bigint, set bigint, bits array<bigint>")
+
+
+def _signed(docs: DataFrame, sets: DataFrame, total: int, words: int, percent: int) -> DataFrame:
+    """(key, member): the signatures of every set. Of a set that many documents have, only one document is signed."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=SLICE):
+            found, first = shingle_sets(part.column(1), words)
+            keys, owner = signatures(found, first, percent)
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(len(first)))
-            digests = set_digests(sets, first).view(np.int64)
-            yield pa.record_batch([part.column(0), part.column(1), pa.array(np.diff(first)), pa.array(digests, mask=np.diff(first) == 0),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))],
-                                  names=["id", "mark", "size", "set", "keys"])
+            # Six bytes tell signatures apart, and chance matches are verified like all others.
+            short = (keys[order] >> np.uint64(16)).view(np.int64)
+            yield pa.record_batch([part.column(0), pa.array(set_digests(found, first).view(np.int64)),
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(short))], names=["id", "set", "keys"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "mark", "text").mapInArrow(index, f"id {id_type}, mark bigint, size bigint, set bigint, keys array<bigint>")
+    signed = docs.where("id is not null").select("id", "text").mapInArrow(sign, f"id {id_type}, set bigint, keys array<bigint>")
+    frequent = sets.where(F.col("n") > total // HOT_KEYS).select("set", F.col("id").alias("signer"))
+    return (signed.join(F.broadcast(frequent), "set", "left").where("signer is null or id = signer")
+            .select(F.explode("keys").alias("key"), F.col("set").alias("member")))
 
 
-def _met(sets: DataFrame) -> DataFrame:
-    """(key, member, hub): sets that share a signature, each with the smallest digest that has it."""
-    entries = sets.select(F.explode("keys").alias("key"), F.col("set").alias("member"))
-    shared = entries.groupBy("key").agg(F.min("member").alias("hub"), F.max("member").alias("last")).where("hub != last").drop("last")
-    return entries.join(shared, "key").where("member != hub").distinct()
+def _met(signed: DataFrame) -> DataFrame:
+    """(key, member, hub): sets that share a signature, each with the smallest digest that has it.
+
+    Signatures take more room than the texts, so they are never stored, and shuffled once.
+    """
+    hub = F.min("member").over(Window.partitionBy("key"))
+    return signed.withColumn("hub", hub).where("member != hub").distinct()
 
 
 def _texts_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,51 +210,52 @@ def _texts_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("id", "text").join(ids, "id", "left_semi")
 
 
-def _bitmaps(texts: DataFrame, words: int) -> DataFrame:
-    """(set, size, bits): bit i of a set is the parity of its n-grams that hash to i."""
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 64 * BITMAP_WORDS
-        for part in slices(batches, limit=SLICE):
-            sets, first = shingle_sets(part.column(1), words)
-            sizes = np.diff(first)
-            at = np.repeat(np.arange(len(sizes)) * width, sizes) + (sets % np.uint64(width)).astype(np.int64)
-            parity = (np.bincount(at, minlength=len(sizes) * width) & 1).astype(np.uint8)
-            bits = np.packbits(parity).view(np.int64).reshape(len(sizes), BITMAP_WORDS)
-            yield pa.record_batch([pa.array(set_digests(sets, first).view(np.int64)), pa.array(sizes), pa.array(list(bits), pa.list_(pa.int64()))],
-                                  names=["set", "size", "bits"])
-
-    return texts.mapInArrow(draw, "set bigint, size bigint, bits array<bigint>")
-
-
 def _may_link(percent: int):
     """Whether the bitmaps of ``left`` and ``right`` allow the similarity."""
     differing = sum((F.bit_count(F.col("left.bits")[i].bitwiseXOR(F.col("right.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
     return (100 + percent) * differing <= (100 - percent) * (F.col("left.size") + F.col("right.size"))
 
 
-def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, compared on all their n-grams."""
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets whose bitmaps allow the similarity."""
+    left, right = (sets.select(F.col("set").alias(end), F.struct("size", "bits").alias(side)) for end, side in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").where(_may_link(percent)).select("a", "b")
+
+
+def _compared(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int, part: int) -> DataFrame:
+    """The pairs (a, b) of sets that may be similar enough by every ``part``-th value of their n-grams; one compares them all."""
     involved = _texts_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set")))
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=SLICE):
-            found, first = shingle_sets(part.column(1), words)
-            yield pa.record_batch([pa.array(set_digests(found, first).view(np.int64)),
-                                   pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.view(np.int64)))], names=["set", "grams"])
+        for texts in slices(batches, limit=SLICE):
+            found, first = shingle_sets(texts.column(1), words)
+            chosen = found % np.uint64(part) == 0
+            ends = np.append(0, np.cumsum(chosen))[first]
+            yield pa.record_batch([pa.array(set_digests(found, first).view(np.int64)), pa.array(np.diff(first)),
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[chosen].view(np.int64)))], names=["set", "size", "grams"])
+
+    grams = involved.mapInArrow(grams_of, "set bigint, size bigint, grams array<bigint>")
+    both = (pairs.join(grams.select(F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a")), "a")
+            .join(grams.select(F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b")), "b"))
+    differing = F.size("grams_a") + F.size("grams_b") - 2 * F.size(F.array_intersect("grams_a", "grams_b"))
+    return both.where((100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
-    grams = involved.mapInArrow(grams_of, "set bigint, grams array<bigint>")
-    both = (pairs.join(grams.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a")
-            .join(grams.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough, compared on all their n-grams.
+
+    Large sets without much in common differ too much in a part of their n-grams already, and are not sent whole.
+    """
+    near = _compared(docs, sets, pairs, words, percent, FIRST_PART)
+    return _compared(docs, sets, materialize(near, scratch_path(docs.sparkSession, "near-pairs")), words, percent, 1)
 
 
-def _linked_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, base: str) -> DataFrame:
+def _linked_sets(docs: DataFrame, sets: DataFrame, signed: DataFrame, words: int, percent: int, base: str) -> DataFrame:
     """(node, component) of all sets that are linked to others."""
-    met = materialize(_met(sets), f"{base}/met")
+    met = materialize(_met(signed), f"{base}/met")
     tried = materialize(met.select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct(), f"{base}/pairs")
-    links = materialize(_verified(docs, sets, tried, words, percent), f"{base}/links")
+    plausible = materialize(_plausible(tried, sets, percent), f"{base}/plausible")
+    links = materialize(_verified(docs, sets, plausible, words, percent), f"{base}/links")
     groups = materialize(connected_components(links), f"{base}/groups")
 
     # Buckets whose star left members apart may still hold links.
@@ -236,7 +265,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, bas
                           f"{base}/torn")
     if members.isEmpty():
         return groups
-    bitmaps = materialize(_bitmaps(_texts_of(docs, sets, members), words), f"{base}/bitmaps")
+    bitmaps = sets.select("set", "size", "bits")
     degree = links.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(F.count("*").alias("links"))
     for attempt in ("best-linked", "across"):
         part = groups.select(F.col("node").alias("set"), "component")
@@ -269,18 +298,20 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, id_col: s
     base = scratch_path(docs.sparkSession, "jaccard-join")
     text = F.col(text_col).cast("string")
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    rows = materialize(_indexed(docs, words, percent), f"{base}/indexed")
+    rows = materialize(_described(docs, words), f"{base}/described")
+    total = rows.count()
     linkable = rows.where("set is not null and id is not null")
-    sets = linkable.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("keys").alias("keys"))
+    sets = linkable.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     sets = materialize(sets, f"{base}/sets")
-    groups = _linked_sets(docs, sets, words, percent, base).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    signed = _signed(docs, sets, total, words, percent)
+    groups = _linked_sets(docs, sets, signed, words, percent, base).select(F.col("node").alias("set"), F.col("component").alias("group"))
 
     grouped = materialize(sets.select("set", "id", "n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), f"{base}/grouped")
     names = grouped.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("n"))
     named = looked_up(grouped.select("group", "set", F.col("n").alias("rows")), materialize(names, f"{base}/names"), "group", sets.count())
     named = materialize(named.select("set", "component", F.col("rows").alias("n")), f"{base}/named")
     alone = rows.where("set is null or id is null").select("id", "mark", "size", F.col("id").alias("component"))
-    return looked_up(linkable.drop("keys"), named, "set", rows.count()).select("id", "mark", "size", "component").unionByName(alone)
+    return looked_up(linkable.drop("bits"), named, "set", total).select("id", "mark", "size", "component").unionByName(alone)
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import count
 
 import pytest
 
@@ -112,6 +113,17 @@ def test_jaccard_join_equals_all_pairs(spark, no_docs, words, percent):
     assert jaccard_join.near_duplicates(no_docs, words, percent).count() == 0
 
 
+def test_jaccard_join_stores_less_than_the_texts(spark, tmp_path, monkeypatch):
+    folders = count()
+    monkeypatch.setattr(jaccard_join, "scratch_path", lambda _, name: f"{tmp_path}/{name}-{next(folders)}")
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10**5)) for _ in range(400)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert jaccard_join.near_duplicates(docs, 5, 80).where("component_id = doc_id").count() == len(texts)
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file())
+    assert 0 < stored < sum(map(len, texts)) / 2
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark, no_docs):
     rng = random.Random(5)
     vocabulary = [f"word{i}" for i in range(500)]
