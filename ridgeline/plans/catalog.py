@@ -16,6 +16,8 @@ from ridgeline.sources.tables import materialize, read_table
 
 #: Products of one reviewer that are paired with as many others in one join key.
 REVIEWER_BLOCK = 256
+#: Products with more busy reviewers than this are popular; the others have up to 2 ** 8 combinations of them.
+MAX_BUSY_REVIEWERS = 8
 
 
 def latest_product_rows(product_feed: DataFrame) -> DataFrame:
@@ -63,16 +65,80 @@ def shared_reviewers(reviews: DataFrame, block: int = REVIEWER_BLOCK) -> DataFra
             .groupBy("a", "b").agg(F.count("*").alias("shared_reviewers")))
 
 
+def busy_reviewers_of(seen: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """(by_busy, products): the rows of reviewers with more than ``block`` products, and their products.
+
+    ``by_busy`` has the columns reviewer_id, asin and blocks. ``products`` has
+    asin, popular and busy, the sorted busy reviewers of each product that is
+    not popular.
+    """
+    busy = (seen.groupBy("reviewer_id").agg(F.count("*").alias("n")).where(F.col("n") > block)
+            .select("reviewer_id", F.ceil(F.col("n") / block).alias("blocks")))
+    by_busy = materialize(seen.join(bounded_broadcast(busy), "reviewer_id"), scratch_path(seen.sparkSession, "busy-reviewers"))
+    popular = F.count("*") > MAX_BUSY_REVIEWERS
+    products = by_busy.groupBy("asin").agg(popular.alias("popular"), F.sort_array(F.collect_list("reviewer_id")).alias("busy"))
+    products = products.withColumn("busy", F.when(~F.col("popular"), F.col("busy")).otherwise(F.array().cast("array<string>")))
+    return by_busy, materialize(products, scratch_path(seen.sparkSession, "busy-products"))
+
+
+def counted_pairs(seen: DataFrame, by_busy: DataFrame, products: DataFrame) -> DataFrame:
+    """(a, b, shared_reviewers) for products a < b that share a reviewer who is not busy, or of which one is popular."""
+    quiet = (seen.join(by_busy.select("reviewer_id").distinct(), "reviewer_id", "left_anti").join(products, "asin", "left")
+             .select("reviewer_id", "asin", F.coalesce("busy", F.array().cast("array<string>")).alias("busy")))
+    left, right = (quiet.select("reviewer_id", F.col("asin").alias(end), F.col("busy").alias(f"busy_{end}")) for end in "ab")
+    # Busy reviewers of both are added once; popular products have an empty list here and meet through them below.
+    by_quiet = left.join(right, "reviewer_id").where("a < b").select("a", "b", F.lit(1).alias("n"), F.size(F.array_intersect("busy_a", "busy_b")).alias("busy"))
+    marked = by_busy.join(products.select("asin", "popular"), "asin")
+    few = marked.where("popular").select("reviewer_id", F.col("asin").alias("a"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("dealt"))
+    others = marked.select("reviewer_id", F.col("asin").alias("b"), "popular", F.pmod(F.xxhash64("asin"), "blocks").alias("dealt"))
+    by_popular = (few.join(others, ["reviewer_id", "dealt"]).where("a < b or (a > b and not popular)")
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(1).alias("n"), F.lit(0).alias("busy")))
+    return by_quiet.union(by_popular).groupBy("a", "b").agg((F.sum("n") + F.max("busy")).alias("shared_reviewers"))
+
+
+def partners_by_busy_reviewers(products: DataFrame, top: int) -> DataFrame:
+    """(asin, other_asin, shared_reviewers): the best partners of each product by busy reviewers only.
+
+    Products that share the same busy reviewers tie, and ties go to the smaller
+    asin. So the first ``top + 1`` products of each combination of busy
+    reviewers are enough, one of which may be the product itself.
+    """
+    def combinations(busy):
+        return F.aggregate(busy, F.array(F.array().cast("array<string>")), lambda found, r: F.concat(found, F.transform(found, lambda x: F.array_append(x, r))))
+
+    def best(rows: DataFrame, key: str, *order) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("rank") <= top + 1).drop("rank")
+
+    own = products.where("not popular")
+    parts = own.select(F.col("asin").alias("other_asin"), F.explode(combinations(F.col("busy"))).alias("part")).where(F.size("part") > 0)
+    firsts = materialize(best(parts, "part", "other_asin"), scratch_path(products.sparkSession, "first-products"))
+    lists = own.select("busy").distinct().select("busy", F.explode(combinations(F.col("busy"))).alias("part"))
+    shared = lists.join(firsts, "part").groupBy("busy", "other_asin").agg(F.max(F.size("part")).cast("bigint").alias("shared_reviewers"))
+    partners = materialize(best(shared, "busy", F.desc("shared_reviewers"), "other_asin"), scratch_path(products.sparkSession, "busy-partners"))
+    return own.join(partners, "busy").where("asin != other_asin").select("asin", "other_asin", "shared_reviewers")
+
+
 def co_reviewed_products(reviews: DataFrame, top: int = 10, block: int = REVIEWER_BLOCK) -> DataFrame:
     """For every product, the ``top`` products that share most reviewers with it; ties go to the smaller asin.
 
+    A reviewer of n products makes n * n / 2 pairs, so only those with up to
+    ``block`` products have all their pairs counted. Pairs that share none but
+    busier reviewers are looked up by combinations of these. A pair found both
+    ways has its full count in one row and at most that in the other.
+
     Spark applies the rank limit before and after the shuffle by product, so a
     popular product's partners never meet in one task.
     """
+    seen = reviews.select("reviewer_id", "asin").where("reviewer_id is not null and asin is not null").distinct()
+    seen = materialize(seen, scratch_path(reviews.sparkSession, "reviewed-products"))
+    by_busy, products = busy_reviewers_of(seen, block)
     sides = F.array(F.struct(F.col("a").alias("asin"), F.col("b").alias("other_asin")), F.struct(F.col("b").alias("asin"), F.col("a").alias("other_asin")))
-    both = shared_reviewers(reviews, block).select(F.explode(sides).alias("pair"), "shared_reviewers").select("pair.*", "shared_reviewers")
+    both = counted_pairs(seen, by_busy, products).select(F.explode(sides).alias("pair"), "shared_reviewers").select("pair.*", "shared_reviewers")
+    found = both.unionByName(partners_by_busy_reviewers(products, top))
     rank = F.row_number().over(Window.partitionBy("asin").orderBy(F.desc("shared_reviewers"), "other_asin"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= top).select("asin", "rank", "other_asin", "shared_reviewers")
+    once = (found.withColumn("rank", rank).where(F.col("rank") <= 2 * top)
+            .groupBy("asin", "other_asin").agg(F.max("shared_reviewers").alias("shared_reviewers")))
+    return once.withColumn("rank", rank).where(F.col("rank") <= top).select("asin", "rank", "other_asin", "shared_reviewers")
 
 
 def co_reviewed_products_job(spark: SparkSession, data_dir: str) -> DataFrame:

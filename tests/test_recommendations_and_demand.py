@@ -33,6 +33,22 @@ def test_a_very_active_reviewer_is_split_and_counted(spark):
     assert "WindowGroupLimit" in found._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_pairs_of_busy_reviewers_are_ranked_without_counting_them_all(spark):
+    rng = random.Random(3)
+    products = [f"P{i:03}" for i in range(150)]
+    seen = {f"busy{i}": {*rng.sample(products, 30 + 5 * i), "P007", "P140"} for i in range(12)} | {f"R{i}": set(rng.sample(products, 3)) for i in range(80)}
+    reviews = spark.createDataFrame([(r, a) for r, own in seen.items() for a in own], "reviewer_id string, asin string")
+    shared = Counter(pair for own in seen.values() for pair in combinations(sorted(own), 2))
+    want = set()
+    for a in products:
+        partners = sorted((-n, x if y == a else y) for (x, y), n in shared.items() if a in (x, y))
+        want |= {(a, i + 1, other, -n) for i, (n, other) in enumerate(partners[:4])}
+    assert {tuple(r) for r in catalog.co_reviewed_products(reviews, top=4, block=16).collect()} == want
+    # One reviewer of 400 products makes 79,800 pairs, none of which is needed.
+    alone = spark.range(400).selectExpr("'busy' reviewer_id", "concat('P', 1000 + id) asin")
+    assert catalog.counted_pairs(alone, *catalog.busy_reviewers_of(alone, 16)).isEmpty()
+
+
 def test_forecast_beats_last_week(spark, data_root):
     rides = spark.read.parquet(f"{data_root}/sf0.01/rides.parquet")
     first = dt.date(2025, 8, 25)
