@@ -267,6 +267,33 @@ def test_language_model_carries_its_state_from_word_to_word(spark):
     assert score[0] > score[20] + 0.1 and score[21] > score[22] + 1
 
 
+def test_language_model_follows_word_pairs(spark, monkeypatch):
+    """Scores equal a plain count of pairs, however texts are dealt into blocks; known words tell which word comes next."""
+    rng = random.Random(4)
+    follows = {f"w{i}": [f"w{rng.randrange(40)}" for _ in range(2)] for i in range(40)}
+    texts = []
+    for _ in range(300):
+        words = [f"w{rng.randrange(40)}"]
+        while len(words) < 30:
+            words.append(rng.choice(follows[words[-1]]))
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in backoff_lm.score_texts(frame, frame.doc_id % 10 != 0).collect()}
+    held = [r for i, r in found.items() if i % 10 == 0]
+    assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
+    tokens = [[None, *t.split(), None] for t in texts]
+    learnt = [t for i, t in enumerate(tokens) if i % 10]
+    words, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
+    total, weight = sum(words.values()), backoff_lm.FAILURE_WEIGHT
+    for i, own in enumerate(tokens):
+        # No word was seen once or twice, so a third of a percent at most goes to spellings.
+        expected = sum(math.log10((pairs[a, b] + weight * words[b] / total) / (words[a] + weight)) for a, b in zip(own, own[1:]))
+        assert found[i].score == pytest.approx(expected, rel=0.01)
+    monkeypatch.setattr(backoff_lm, "BLOCK_BYTES", 4000)
+    for row in backoff_lm.score_texts(frame, frame.doc_id % 10 != 0).collect():
+        assert row.score == pytest.approx(found[row.doc_id].score, rel=1e-6)
+
+
 def test_rare_spellings_count_in_a_large_corpus(spark):
     texts = ["lorem " * 800_000, "zqxjk", "zqxjkzqxjk", "kjxqzkjxqz"]
     frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
