@@ -343,6 +343,38 @@ def test_text_beside_the_longest_container_is_kept(spark):
         assert row.text == "Title {i}\n\nLong text of article {i}\n\nMore {i}".replace("{i}", str(row.page_id))
 
 
+def _texts_of_host(spark, pages):
+    frame = spark.createDataFrame([(i, "https://one.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_template.extract_text(frame).orderBy("page_id").collect()]
+
+
+def test_template_text_keeps_its_order(spark):
+    """Two lines that every page holds, but not in one order, are no template; lines in one order are."""
+    page = "<body><div><h1>Title {i}</h1><p>{a}</p><p>{b}</p><p>Own {i}</p></div></body>"
+    lines = ["Rain is likely", "Wind is weak"]
+    same = [page.format(i=i, a=lines[0], b=lines[1]) for i in range(12)]
+    assert _texts_of_host(spark, same) == [f"Title {i}\n\nOwn {i}" for i in range(12)]
+    mixed = [page.format(i=i, a=lines[i % 2], b=lines[1 - i % 2]) for i in range(12)]
+    assert _texts_of_host(spark, mixed) == [f"Title {i}\n\n{lines[i % 2]}\n\n{lines[1 - i % 2]}\n\nOwn {i}" for i in range(12)]
+
+
+def test_roles_of_equal_text_are_told_apart_by_slot(spark):
+    """A line that the template repeats at its end is left out there, and kept where some pages have it as text of their own."""
+    page = "<body><div><p>Start</p><h2>Story</h2>{own}<h3>More</h3><p>Thank you</p></div></body>"
+    pages = [page.format(own=f"<p>Own {i}</p>" + "<p>Thank you</p>" * (i % 3)) for i in range(12)]
+    assert _texts_of_host(spark, pages) == ["\n\n".join([f"Own {i}"] + ["Thank you"] * (i % 3)) for i in range(12)]
+
+
+def test_template_classes_are_split_where_they_cross():
+    from pyspark.sql import Row
+    # The class 1 2 3 begins first; 4 5 begins inside it and would end outside.
+    assert dict(page_template.role_slots([1, 2, 4, 3, 5], {1: 0, 2: 1, 3: 2, 4: 0, 5: 4})) == {1: 0, 2: 1, 4: 2, 3: 2, 5: 0}
+    assert list(page_template.role_order([1, 2, 9, 1, 2], {1: 7, 2: 7})) == [(1, 0), (2, 1), (1, 0), (2, 1)]
+    # 3 4 lies in different slots, and 5 6 inside it.
+    roles = [(1, 0, 0, 0), (2, 1, 1, 1), (3, 0, 0, 1), (4, 3, 3, 3), (5, 0, 3, 3), (6, 5, 5, 5), (7, 0, 1, 1), (8, 7, 7, 7), (9, 0, 1, 1)]
+    assert page_template.nested_roles([Row(role=r, value=v, low=a, high=b) for r, v, a, b in roles]) == {1: 0, 2: 1, 7: 0, 8: 7}
+
+
 def test_words_are_split_at_ascii_spaces_only():
     import pyarrow as pa
 
